@@ -92,3 +92,35 @@ def largest_remainder(counts: dict, share: float) -> dict:
     for c in order[:rest]:
         quota[c] += 1
     return quota
+
+
+def running_sums(df: DataFrame, order_col: str, value_cols: list[str],
+                 groups: list[str] | None = None, n_rows: int | None = None) -> DataFrame:
+    """Sums of ``value_cols`` over all rows strictly before each row in ``order_col`` order
+    (per group), as ``before_<col>``. Rows must be unique in (groups, order_col).
+
+    Same bucket scheme as :func:`ordered_positions`: per-bucket totals on a small summary, then
+    running sums inside buckets only.
+    """
+    groups = list(groups or [])
+    n = df.count() if n_rows is None else n_rows
+    n_buckets = 2 ** _bucket_bits(n)
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    edges = df.approxQuantile(order_col, probs, 1.0 / (4 * n_buckets)) if n else []
+    splits = [-math.inf, *sorted({float(e) for e in edges if e is not None}), math.inf]
+    keyed = df.withColumn("__key", F.col(order_col).cast("double"))
+    b = Bucketizer(splits=splits, inputCol="__key", outputCol="__bucket",
+                   handleInvalid="keep").transform(keyed).drop("__key")
+    totals = b.groupBy(*groups, "__bucket").agg(*[F.sum(c).alias(f"__t_{c}") for c in value_cols])
+    w_off = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select(*groups, "__bucket", *[
+        F.coalesce(F.sum(f"__t_{c}").over(w_off), F.lit(0)).alias(f"__o_{c}")
+        for c in value_cols])
+    w_in = Window.partitionBy(*groups, "__bucket").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    inner = b.select("*", *[F.coalesce(F.sum(c).over(w_in), F.lit(0)).alias(f"__i_{c}")
+                            for c in value_cols])
+    joined = inner.join(F.broadcast(offsets), [*groups, "__bucket"])
+    return joined.select(*df.columns, *[(F.col(f"__o_{c}") + F.col(f"__i_{c}"))
+                                        .alias(f"before_{c}") for c in value_cols])
