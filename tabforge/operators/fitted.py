@@ -97,7 +97,9 @@ def _expr(df, op):
 
 
 def _select(df, op):
-    return df.select(*[quote(c) for c in op["cols"]])
+    """Listed columns in order, then any ``optional`` columns the input happens to carry."""
+    extra = [c for c in op.get("optional", []) if c in df.columns and c not in op["cols"]]
+    return df.select(*[quote(c) for c in [*op["cols"], *extra]])
 
 
 def _cast(df, op):

@@ -7,6 +7,8 @@ numeric features, the four categorical ones, IQR widths of 6 for income and 3 fo
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -222,3 +224,301 @@ def split_repeated(spark: SparkSession, root: str, repeats: int = 5) -> DataFram
 def split_ordered(spark: SparkSession, root: str) -> DataFrame:
     df = _labelled(spark, root).select("id")
     return split.ordered_split(df, "id", 0.8).select("id", "split")
+
+
+# ------------------------------------------------------------------------- learned jobs
+
+def _both_labelled(spark: SparkSession, root: str) -> DataFrame:
+    cur = _apps(spark, root)
+    old = read_table(spark, root, "credit_history")
+    return schema.union_tagged([("current", cur), ("history", old)]).where(
+        F.col(LABEL).isNotNull())
+
+
+def impute_iterative(spark: SparkSession, root: str, max_rounds: int = 1500) -> DataFrame:
+    """Round-robin ridge imputation (alpha 1, intercept) of numeric gaps over both labelled
+    sources; the per-round coefficients are saved so new rows can be imputed alike."""
+    from ..operators.impute import chained_impute, ridge_solver
+    df = _both_labelled(spark, root).select("source", "id", *NUMERIC, LABEL)
+    preds = {c: [o for o in NUMERIC if o != c] for c in NUMERIC}
+    out, model, _ = chained_impute(df, NUMERIC, preds, ridge_solver(1.0), max_rounds, tol=0.1)
+    model.write().overwrite().save(output_path(spark, "loans", "iterative_imputer"))
+    return out.select("source", "id", *NUMERIC, LABEL)
+
+
+GRADES = ["A", "B", "C", "D", "E", "F", "G"]
+HOME = ["RENT", "MORTGAGE", "OWN", "OTHER"]
+INTENT = ["EDUCATION", "MEDICAL", "PERSONAL", "VENTURE", "DEBTCONSOLIDATION", "HOMEIMPROVEMENT"]
+TEST_PREP_COLUMNS = ["id", *NUMERIC, "income_to_loan_ratio", "age_emp_length",
+                     "default_on_file", "grade_code", *[f"home_{v}" for v in HOME],
+                     *[f"intent_{v}" for v in INTENT]]
+
+
+def fit_test_prep(train: DataFrame):
+    """Means of emp_length and int_rate, derived features, flag and grade codes, and fixed-order
+    indicators of the home and intent values seen in ``train``."""
+    from ..operators.fitted import FittedTransform
+    row = train.agg(F.avg("person_emp_length"), F.avg("loan_int_rate")).first()
+    seen = encode.category_values(train, ["person_home_ownership", "loan_intent"])
+    grade_map = ", ".join(f"'{g}', {i}" for i, g in enumerate(GRADES))
+    exprs = {
+        "income_to_loan_ratio": "try_divide(CAST(person_income AS DOUBLE), loan_amnt)",
+        "age_emp_length": "CAST(person_age * person_emp_length AS DOUBLE)",
+        "default_on_file": "CASE cb_person_default_on_file WHEN 'Y' THEN 1 WHEN 'N' THEN 0 END",
+        "grade_code": f"CAST(try_element_at(map({grade_map}), loan_grade) AS INT)"}
+    for v in HOME:
+        hit = f"person_home_ownership = '{v}'" if v in seen["person_home_ownership"] else "false"
+        exprs[f"home_{v}"] = f"CAST(coalesce({hit}, false) AS INT)"
+    for v in INTENT:
+        hit = f"loan_intent = '{v}'" if v in seen["loan_intent"] else "false"
+        exprs[f"intent_{v}"] = f"CAST(coalesce({hit}, false) AS INT)"
+    return FittedTransform.of([
+        {"op": "cast", "cols": {c: "double" for c in NUMERIC}},
+        {"op": "fill", "values": {"person_emp_length": row[0], "loan_int_rate": row[1]}},
+        {"op": "expr", "cols": exprs},
+        {"op": "select", "cols": TEST_PREP_COLUMNS, "optional": [LABEL, "__lab"]}])
+
+
+def credit_test_prep(spark: SparkSession, root: str) -> DataFrame:
+    """Preparation fitted on labelled rows, saved, and applied to the unlabelled rows."""
+    apps = _apps(spark, root)
+    prep = fit_test_prep(apps.where(F.col(LABEL).isNotNull()))
+    prep.write().overwrite().save(output_path(spark, "loans", "test_prep"))
+    out = prep.transform(apps.where(F.col(LABEL).isNull()))
+    out.write.mode("overwrite").parquet(output_path(spark, "loans", "prepared_unlabelled"))
+    return out
+
+
+def logistic_regression(spark: SparkSession, root: str, c: float = 1.0) -> DataFrame:
+    """L2 logistic regression (C = 1) of default on income share and grade code."""
+    from ..operators.models import coefficient_table, logistic_newton
+    train = _labelled(spark, root)
+    ordinal, _ = encode.fit_ordinal(train, "loan_grade", out="grade_code")
+    df = ordinal.transform(train)
+    feats = ["loan_percent_income", "grade_code"]
+    b, w = logistic_newton(df, feats, LABEL, l2=1.0 / c)
+    return coefficient_table(spark, feats, b, w)
+
+
+MODEL_FEATURES_EXTRA = ["income_to_loan_ratio", "age_emp_length"]
+
+
+def model_frame(spark: SparkSession, root: str):
+    """Labelled rows encoded column by column (fitted on them) plus the derived features, and
+    the feature names."""
+    apps = _apps(spark, root)
+    lab = apps.where(F.col(LABEL).isNotNull())
+    enc = fit_column_encoder(lab)
+    coded = enc.transform(lab).join(
+        lab.select("id", *[v.alias(k) for k, v in derived(lab).items()]), "id")
+    feats = [c for c in coded.columns if c not in ("id", LABEL)]
+    return coded, feats
+
+
+def _repeat0(spark, root, coded):
+    parts = split_repeated(spark, root).where(F.col("repeat") == 0).select("id", "split")
+    data = coded.join(parts, "id").cache()
+    return data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
+
+
+def boosted_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted trees (250 rounds, depth 5, rate 0.1) scored on repeat 0's stratified holdout."""
+    from ..operators import models
+    from ..operators.clean import fit_mean_imputer
+    coded, feats = model_frame(spark, root)
+    train, test = _repeat0(spark, root, coded)
+    imputer = fit_mean_imputer(train, feats)
+    model = models.fit_classifier(train, feats, LABEL, models.boosted(LABEL, 250, 5, 0.1),
+                                  prep=[imputer])
+    return models.scored(model, test, "id", LABEL)
+
+
+def mlp_classifier(spark: SparkSession, root: str, start: int = 100) -> DataFrame:
+    """Dense network with hidden widths halving from ``start`` down to 25; gaps filled with
+    train means, features standardised on train."""
+    from ..operators import models
+    from ..operators.clean import fit_mean_imputer
+    coded, feats = model_frame(spark, root)
+    train, test = _repeat0(spark, root, coded)
+    imputer = fit_mean_imputer(train, feats)
+    scaler = encode.fit_standard(imputer.transform(train), feats)
+    est = models.perceptron(LABEL, len(feats), start=start, floor=25)
+    model = models.fit_classifier(train, feats, LABEL, est, prep=[imputer, scaler])
+    return models.scored(model, test, "id", LABEL)
+
+
+def _candidates(n_features: int):
+    from pyspark.ml.classification import LogisticRegression as MLLogistic
+    from ..operators import models
+    return {"logistic_regression": MLLogistic(labelCol=LABEL, featuresCol="features",
+                                              regParam=1e-3, maxIter=200),
+            "random_forest": models.forest(LABEL, trees=100, depth=8, impurity="gini"),
+            "boosted_trees": models.boosted(LABEL, rounds=60, depth=5, step=0.1)}
+
+
+def _scoring_prep(train: DataFrame):
+    """Fitted preparation for scoring: test-prep features, mean-filled and standardised."""
+    from ..operators.clean import fit_mean_imputer
+    prep = fit_test_prep(train)
+    x = prep.transform(train)
+    feats = [c for c in TEST_PREP_COLUMNS if c != "id"]
+    imputer = fit_mean_imputer(x, feats)
+    scaler = encode.fit_standard(imputer.transform(x), feats)
+    return [prep, imputer, scaler], feats
+
+
+def _fit_scoring(train: DataFrame, estimator):
+    from ..operators import models
+    stages, feats = _scoring_prep(train)
+    keep = train.select("id", *[c for c in train.columns if c != "id"])
+    return models.fit_classifier(keep, feats, LABEL, estimator, prep=stages)
+
+
+def _score_with_label(model, df: DataFrame) -> DataFrame:
+    from ..operators import models
+    out = model.transform(df.withColumn("__lab", F.col(LABEL)))
+    return out.select("id", F.col("__lab").alias(LABEL), models.positive_probability()
+                      .alias("probability"))
+
+
+def credit_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Compare classifiers by stratified 5-fold CV ROC AUC (and an 80/20 holdout), refit the
+    winner on all labelled rows, save it and export each unlabelled row's default probability."""
+    from ..operators import metrics
+    apps = _apps(spark, root)
+    lab = apps.where(F.col(LABEL).isNotNull())
+    folds = split.stratified_kfold(lab, "id", LABEL, 5, SEED).cache()
+    hold = split.stratified_split(lab, "id", LABEL, 0.2, f"{SEED}:holdout").cache()
+    rows = []
+    for name, est in _candidates(0).items():
+        aucs = []
+        for f in range(5):
+            m = _fit_scoring(folds.where(F.col("fold") != f).drop("fold"), est)
+            aucs.append(metrics.roc_auc(_score_with_label(m, folds.where(F.col("fold") == f)),
+                                        LABEL, "probability"))
+        m = _fit_scoring(hold.where(F.col("split") == "train").drop("split"), est)
+        test_auc = metrics.roc_auc(_score_with_label(m, hold.where(F.col("split") == "test")),
+                                   LABEL, "probability")
+        rows.append((name, float(sum(aucs) / len(aucs)), test_auc))
+    board = spark.createDataFrame(rows, "model string, cv_auc double, test_auc double")
+    base = output_path(spark, "loans", "scoring")
+    board.write.mode("overwrite").parquet(f"{base}/leaderboard")
+    best = max(rows, key=lambda r: (r[1], r[0]))[0]
+    model = _fit_scoring(lab, _candidates(0)[best])
+    model.write().overwrite().save(f"{base}/model")
+    out = _score_with_label(model, apps.where(F.col(LABEL).isNull())).select(
+        "id", F.col("probability").alias(LABEL))
+    out.write.mode("overwrite").option("header", True).csv(f"{base}/export")
+    return out
+
+
+def load_scoring_model(spark: SparkSession, root: str):
+    from pyspark.ml import PipelineModel
+    path = output_path(spark, "loans", "scoring", "model")
+    try:
+        return PipelineModel.load(path)
+    except Exception:
+        credit_scoring(spark, root)
+        return PipelineModel.load(path)
+
+
+def batch_score(spark: SparkSession, root: str) -> DataFrame:
+    """Score every application with the saved scoring model (loaded, never refitted)."""
+    model = load_scoring_model(spark, root)
+    scored = _score_with_label(model, _apps(spark, root)).select(
+        "id", "probability", (F.col("probability") >= 0.5).cast("int").alias("label"))
+    scored.write.mode("overwrite").parquet(output_path(spark, "loans", "scored"))
+    return scored
+
+
+def credit_prep(spark: SparkSession, root: str) -> DataFrame:
+    """Both labelled sources to a balanced training table: iterative imputation, derived
+    features, sequential IQR filter, chosen category-pair indicators, flag/ordinal/one-hot
+    encoding, ADASYN rebalancing and 32-bit narrowing; written as Parquet and CSV."""
+    from ..operators import resample
+    from ..operators.impute import chained_impute, ridge_solver
+    from ..session import cut_lineage
+    df = _both_labelled(spark, root)
+    # Older rows have no key: number every row once and pin the numbering with a checkpoint.
+    df = cut_lineage(df.withColumn("row_key", F.monotonically_increasing_id()))
+    preds = {c: [o for o in NUMERIC if o != c] for c in NUMERIC}
+    imputed, _, _ = chained_impute(df, NUMERIC, preds, ridge_solver(1.0), 1500, tol=0.1)
+    feats = imputed.select("*", *[v.alias(k) for k, v in derived(imputed).items()])
+    kept, fences = clean.sequential_iqr(feats, NUMERIC, IQR_WIDTHS)
+    kept = cut_lineage(kept)
+    pairs = profile.pair_aggregate(kept, CATEGORICAL, LABEL).where(
+        F.col("label_sum") >= 5).collect()
+    crosses = [F.coalesce(((F.col(r["col_a"]) == r["value_a"]) &
+                           (F.col(r["col_b"]) == r["value_b"])).cast("int"), F.lit(0))
+               .alias(f"{r['col_a']}_{r['value_a']}__{r['col_b']}_{r['value_b']}")
+               for r in pairs]
+    ordinal, _ = encode.fit_ordinal(kept, "loan_grade", out="grade_code", drop=True)
+    onehot = encode.fit_one_hot(kept, ["person_home_ownership", "loan_intent"],
+                                prefixes={"person_home_ownership": "home_",
+                                          "loan_intent": "intent_"})
+    coded = onehot.transform(ordinal.transform(kept.select(
+        "*", encode.binary_flag(F.col("cb_person_default_on_file")).alias("default_on_file"),
+        *crosses).drop("cb_person_default_on_file")))
+    features = [c for c in coded.columns if c not in ("source", "id", "row_key", LABEL)]
+    filled = coded.fillna(0, subset=features)
+    balanced = resample.adasyn(filled, "row_key", features, LABEL, k=5, seed=SEED)
+    plan = schema.narrowing_plan(balanced.drop("id", "parent_id", "neighbor_id", "u"))
+    out = schema.apply_narrowing(balanced, plan)
+    base = output_path(spark, "loans", "training")
+    out.write.mode("overwrite").parquet(f"{base}/parquet")
+    out.drop("id").write.mode("overwrite").option("header", True).csv(f"{base}/csv")
+    return spark.read.parquet(f"{base}/parquet")
+
+
+def credit_ann_search(spark: SparkSession, root: str, n_settings: int = 8) -> DataFrame:
+    """Multi-objective search over dense network shapes (validation log loss down, accuracy up),
+    every trial logged; the Pareto-best trials are flagged and the one with the lowest loss is
+    refit on all training rows and saved."""
+    import random
+    from ..operators import metrics, models
+    from ..operators.clean import fit_mean_imputer
+    from ..sources.stores import TrialLog
+    from .trials import pareto_trials
+    coded, feats = model_frame(spark, root)
+    train, valid = _repeat0(spark, root, coded)
+    imputer = fit_mean_imputer(train, feats)
+    scaler = encode.fit_standard(imputer.transform(train), feats)
+    rng = random.Random(SEED)
+    base = output_path(spark, "loans", "ann_search")
+    log = TrialLog(spark, f"{base}/trials",
+                   "number int, start_width int, floor int, max_iter int, step double, "
+                   "loss double, accuracy double")
+    done = {r["number"] for r in log.read().select("number").collect()}
+    settings = [{"number": i, "start_width": rng.choice([32, 64, 128]),
+                 "floor": rng.choice([8, 16, 25]), "max_iter": rng.choice([50, 100, 200]),
+                 "step": math.exp(rng.uniform(math.log(0.01), math.log(0.1)))}
+                for i in range(n_settings)]
+    for s in settings:
+        if s["number"] in done:
+            continue
+        est = models.perceptron(LABEL, len(feats), start=s["start_width"], floor=s["floor"],
+                                max_iter=s["max_iter"])
+        est.setStepSize(s["step"])
+        m = models.fit_classifier(train, feats, LABEL, est, prep=[imputer, scaler])
+        sc = models.scored(m, valid, "id", LABEL)
+        n, loss = metrics.log_loss(sc, LABEL, "probability")
+        acc = metrics.rates(metrics.confusion(sc, LABEL, "prediction"))["accuracy"]
+        log.append([(s["number"], s["start_width"], s["floor"], s["max_iter"], s["step"],
+                     loss, acc)])
+    trials_df = log.read()
+    as_trials = trials_df.select(
+        F.lit("credit_ann").alias("study_name"), "number", F.lit("COMPLETE").alias("state"),
+        F.lit(None).cast("double").alias("value"), F.array("loss", "accuracy").alias("values"),
+        F.array(F.lit("loss"), F.lit("accuracy")).alias("objectives"),
+        F.array(F.lit("minimize"), F.lit("maximize")).alias("directions"))
+    front = pareto_trials(as_trials).select("number", F.lit(True).alias("pareto"))
+    out = trials_df.join(front, "number", "left").select(
+        "*", F.coalesce("pareto", F.lit(False)).alias("on_front")).drop("pareto")
+    pick = out.where("on_front").orderBy("loss", "number").first()
+    est = models.perceptron(LABEL, len(feats), start=pick["start_width"], floor=pick["floor"],
+                            max_iter=pick["max_iter"])
+    est.setStepSize(pick["step"])
+    all_rows = train.unionByName(valid)
+    models.fit_classifier(all_rows, feats, LABEL, est, prep=[imputer, scaler]).write() \
+        .overwrite().save(f"{base}/model")
+    return out.orderBy("number")
