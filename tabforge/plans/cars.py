@@ -308,3 +308,35 @@ def vehicle_pricing(spark: SparkSession, root: str) -> DataFrame:
         "id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("price"))
     out.write.mode("overwrite").option("header", True).csv(output_path(spark, "cars", "export"))
     return out
+
+
+# --------------------------------------------------------------- reference SQL (DuckDB tests)
+
+FUEL_NORMALIZED_SQL = """
+SELECT id, CASE WHEN lower(fuel_type) IS NULL OR lower(fuel_type) IN ('–', 'not supported')
+                THEN 'other' ELSE lower(fuel_type) END AS fuel_type
+FROM car_listings"""
+
+TEXT_FILLED_SQL = """
+SELECT id, coalesce(brand, 'none reported') AS brand, coalesce(model, 'none reported') AS model,
+       CASE WHEN lower(fuel_type) IS NULL OR lower(fuel_type) IN ('–', 'not supported')
+            THEN 'other' ELSE lower(fuel_type) END AS fuel_type,
+       coalesce(engine, 'none reported') AS engine,
+       coalesce(transmission, 'none reported') AS transmission,
+       coalesce(ext_col, 'none reported') AS ext_col, coalesce(int_col, 'none reported') AS int_col,
+       coalesce(accident, 'none reported') AS accident,
+       coalesce(clean_title, 'none reported') AS clean_title
+FROM car_listings"""
+
+ONE_SIDED_VALUES_SQL = "WITH c AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", {c} AS value, price IS NOT NULL AS priced FROM car_listings "
+    f"WHERE {c} IS NOT NULL" for c in ["brand", "model", "fuel_type", "transmission", "ext_col",
+                                       "int_col", "accident", "clean_title"]) + """)
+SELECT "column", value,
+       CASE WHEN bool_and(priced) THEN 'priced_only' ELSE 'unpriced_only' END AS side
+FROM c GROUP BY "column", value HAVING bool_and(priced) OR NOT bool_or(priced)"""
+
+LISTING_FOLDS_SQL = """
+WITH h AS (SELECT id, ('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 15))::BIGINT AS h
+           FROM car_listings WHERE price IS NOT NULL)
+SELECT id, CAST((row_number() OVER (ORDER BY h, id) - 1) % 5 AS INTEGER) AS fold FROM h"""

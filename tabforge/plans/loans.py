@@ -522,3 +522,75 @@ def credit_ann_search(spark: SparkSession, root: str, n_settings: int = 8) -> Da
     models.fit_classifier(all_rows, feats, LABEL, est, prep=[imputer, scaler]).write() \
         .overwrite().save(f"{base}/model")
     return out.orderBy("number")
+
+
+# --------------------------------------------------------------- reference SQL (DuckDB tests)
+
+def _sequential_iqr_sql(widths: dict, anchor: str) -> str:
+    steps = ["s0 AS (SELECT * FROM loan_applications WHERE loan_status IS NOT NULL)"]
+    for i, c in enumerate(NUMERIC, start=1):
+        b = widths.get(c, 1.5)
+        hi = "q1" if anchor == "q1" else "q3"
+        steps.append(f"f{i} AS (SELECT quantile_cont({c}, 0.25) AS q1, "
+                     f"quantile_cont({c}, 0.75) AS q3 FROM s{i - 1})")
+        steps.append(f"s{i} AS (SELECT s{i - 1}.* FROM s{i - 1}, f{i} WHERE {c} >= q1 - {b} * "
+                     f"(q3 - q1) AND {c} <= {hi} + {b} * (q3 - q1))")
+    return "WITH " + ",\n".join(steps) + f"\nSELECT id, loan_status FROM s{len(NUMERIC)}"
+
+
+OUTLIER_FILTER_SQL = _sequential_iqr_sql(IQR_WIDTHS, "q3")
+OUTLIER_FILTER_Q1_SQL = _sequential_iqr_sql({}, "q1")
+
+DEFAULT_FLAG_SQL = """
+SELECT id, CAST(CASE cb_person_default_on_file WHEN 'Y' THEN 1 WHEN 'N' THEN 0 END AS INTEGER)
+       AS default_on_file
+FROM loan_applications"""
+
+DERIVED_FEATURES_SQL = """
+SELECT id, CAST(person_income AS DOUBLE) / NULLIF(loan_amnt, 0) AS income_to_loan_ratio,
+       CAST(person_age * person_emp_length AS DOUBLE) AS age_emp_length
+FROM loan_applications"""
+
+
+def _pairs_sql(value: str) -> str:
+    parts = []
+    for i, a in enumerate(CATEGORICAL):
+        for b in CATEGORICAL[i + 1:]:
+            parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, {a} AS value_a, {b} AS value_b,"
+                         f" {value} FROM loan_applications WHERE loan_status IS NOT NULL AND "
+                         f"{a} IS NOT NULL AND {b} IS NOT NULL")
+    return "\nUNION ALL\n".join(parts)
+
+
+PAIR_TARGET_SUMS_SQL = f"""
+SELECT col_a, col_b, value_a, value_b, COUNT(*) AS n_rows, CAST(SUM(y) AS BIGINT) AS label_sum
+FROM ({_pairs_sql('loan_status AS y')}) GROUP BY ALL"""
+
+RAREST_PAIR_DROPPED_SQL = f"""
+WITH c AS (SELECT col_a, col_b, value_a, value_b, COUNT(*) AS n_rows
+           FROM ({_pairs_sql('1 AS one')}) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY col_a, col_b
+                                   ORDER BY n_rows, value_a DESC, value_b DESC) AS rn FROM c)
+SELECT col_a || '_' || value_a || '__' || col_b || '_' || value_b AS feature,
+       col_a, value_a, col_b, value_b, n_rows
+FROM r WHERE rn > 1"""
+
+REPEATED_ROWS_SQL = """
+SELECT *, COUNT(*) AS copies FROM credit_history GROUP BY ALL"""
+
+NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column, COUNT({c}) AS count, AVG({c}) AS mean, "
+    f"CASE WHEN COUNT({c}) >= 2 THEN STDDEV_SAMP({c}) END AS std, "
+    f"CAST(MIN({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q25, "
+    f"quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75, "
+    f"CAST(MAX({c}) AS DOUBLE) AS max FROM loan_applications" for c in NUMERIC)
+
+ORDERED_HOLDOUT_SQL = """
+WITH l AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS pos, COUNT(*) OVER () AS n
+           FROM loan_applications WHERE loan_status IS NOT NULL)
+SELECT id, CASE WHEN pos < floor(0.8 * n) THEN 'train' ELSE 'validation' END AS split FROM l"""
+
+GRADE_CODES_SQL = """
+SELECT loan_grade, CAST(row_number() OVER (ORDER BY loan_grade) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT loan_grade FROM loan_applications
+      WHERE loan_status IS NOT NULL AND loan_grade IS NOT NULL)"""

@@ -446,3 +446,44 @@ def premium_prep(spark: SparkSession, root: str) -> DataFrame:
     out = train.select("id", *chosen, TARGET)
     out.write.mode("overwrite").parquet(f"{base}/training")
     return spark.read.parquet(f"{base}/training")
+
+
+# --------------------------------------------------------------- reference SQL (DuckDB tests)
+
+MEAN_FILLED_SQL = "WITH m AS (SELECT " + ", ".join(
+    f"AVG({c}) FILTER (premium_amount IS NOT NULL) AS m_{c}" for c in NUMERIC) + \
+    " FROM policies)\nSELECT id, " + ", ".join(
+    f"coalesce(CAST({c} AS DOUBLE), m_{c}) AS {c}" for c in NUMERIC) + \
+    ", premium_amount FROM policies, m"
+
+PREMIUM_HISTOGRAM_SQL = """
+WITH v AS (SELECT premium_amount AS x FROM policies WHERE premium_amount IS NOT NULL),
+e AS (SELECT MIN(x) AS lo, MAX(x) AS hi, (MAX(x) - MIN(x)) / 50 AS w FROM v),
+g AS (SELECT CAST(b AS INTEGER) AS bin, lo + (b - 1) * w AS bin_low, lo + b * w AS bin_high, hi
+      FROM e, range(1, 51) AS t(b))
+SELECT bin, bin_low, bin_high,
+       (SELECT COUNT(*) FROM v WHERE (x >= bin_low AND x < bin_high)
+                                  OR (bin = 50 AND x = hi)
+                                  OR (bin = 1 AND bin_low = bin_high)) AS n
+FROM g"""
+
+BASELINE_METRICS_SQL = """
+WITH p AS (SELECT premium_amount AS y,
+                  AVG(premium_amount) OVER (PARTITION BY policy_type) AS p
+           FROM policies WHERE premium_amount IS NOT NULL)
+SELECT COUNT(*) AS n, AVG(abs(y - p)) AS mae, AVG((y - p) ^ 2) AS mse,
+       sqrt(AVG((y - p) ^ 2)) AS rmse,
+       CASE WHEN var_pop(y) > 0 THEN 1 - SUM((y - p) ^ 2) / (var_pop(y) * COUNT(*)) END AS r2
+FROM p"""
+
+BASELINE_RMSLE_SQL = """
+WITH p AS (SELECT premium_amount AS y,
+                  AVG(premium_amount) OVER (PARTITION BY policy_type) AS p
+           FROM policies WHERE premium_amount IS NOT NULL)
+SELECT COUNT(*) AS n, sqrt(AVG((ln(1 + p) - ln(1 + y)) ^ 2)) AS rmsle FROM p"""
+
+PREMIUM_HOLDOUT_SQL = """
+WITH h AS (SELECT id, ('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 15))::BIGINT AS h
+           FROM policies WHERE premium_amount IS NOT NULL),
+r AS (SELECT id, row_number() OVER (ORDER BY h, id) - 1 AS pos, COUNT(*) OVER () AS n FROM h)
+SELECT id, CASE WHEN pos < ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split FROM r"""

@@ -297,3 +297,23 @@ def review_sentiment(spark: SparkSession, root: str) -> DataFrame:
     out.select("review_id", "Category").write.mode("overwrite").option("header", True) \
         .csv(f"{base}/submission")
     return out
+
+
+# --------------------------------------------------------------- reference SQL (DuckDB tests)
+
+PUNCTUATION_SCORE_SQL = """
+WITH c AS (SELECT review_id, length(text) - length(replace(text, '!', '')) AS e,
+                  length(text) - length(replace(text, '.', '')) AS d FROM reviews),
+s AS (SELECT review_id, CASE WHEN e + d = 0 THEN 0.5 ELSE e / (e + d) END AS score FROM c)
+SELECT review_id, score, CASE WHEN score > 0.5 THEN 'Positive' ELSE 'Negative' END AS sentiment,
+       CASE WHEN score > 0.5 THEN score ELSE 1 - score END AS confidence,
+       CAST(score >= 0.08 AS INTEGER) AS category
+FROM s"""
+
+REVIEW_BATCHES_SQL = """
+WITH h AS (SELECT review_id,
+                  ('0x' || substr(md5('42:' || CAST(review_id AS VARCHAR)), 1, 15))::BIGINT AS h
+           FROM reviews WHERE label IS NOT NULL),
+r AS (SELECT review_id, row_number() OVER (ORDER BY h, review_id) - 1 AS pos FROM h)
+SELECT review_id, CAST(pos // 32 AS BIGINT) AS batch_id,
+       CAST(pos % 32 AS INTEGER) AS position_in_batch FROM r"""

@@ -194,3 +194,26 @@ def survey_screening(spark: SparkSession, root: str) -> DataFrame:
         rows.append((name, r["accuracy"], r["precision"], r["recall"], r["f1"]))
     return spark.createDataFrame(rows, "model string, accuracy double, precision double, "
                                        "recall double, f1 double")
+
+
+# --------------------------------------------------------------- reference SQL (DuckDB tests)
+
+LABEL_SHARES_SQL = """
+SELECT 'loan_applications' AS dataset, loan_status AS label, COUNT(*) AS n,
+       COUNT(*) / SUM(COUNT(*)) OVER () AS share
+FROM loan_applications GROUP BY loan_status
+UNION ALL
+SELECT 'survey_responses', depression, COUNT(*), COUNT(*) / SUM(COUNT(*)) OVER ()
+FROM survey_responses GROUP BY depression"""
+
+PRESSURE_MONOMIALS_SQL = """
+SELECT id, CAST(academic_pressure AS DOUBLE) AS academic_pressure,
+       CAST(work_pressure AS DOUBLE) AS work_pressure,
+       CAST(financial_stress AS DOUBLE) AS financial_stress,
+       academic_pressure * academic_pressure AS academic_pressure__sq,
+       academic_pressure * work_pressure AS academic_pressure__work_pressure,
+       academic_pressure * financial_stress AS academic_pressure__financial_stress,
+       work_pressure * work_pressure AS work_pressure__sq,
+       work_pressure * financial_stress AS work_pressure__financial_stress,
+       financial_stress * financial_stress AS financial_stress__sq
+FROM survey_responses"""

@@ -249,3 +249,62 @@ def load_fraud_model(spark: SparkSession, root: str) -> PipelineModel:
     except Exception:
         fraud_screening(spark, root)
         return PipelineModel.load(path)
+
+
+# --------------------------------------------------------------- reference SQL (DuckDB tests)
+
+_DELIVERIES = "(SELECT * FROM transactions QUALIFY row_number() OVER (PARTITION BY txn_id) = 1)"
+_COUNTS = f"""
+SELECT COUNT(*) FILTER (isFraud = 1 AND isFlaggedFraud = 1) AS tp,
+       COUNT(*) FILTER (isFraud = 0 AND isFlaggedFraud = 1) AS fp,
+       COUNT(*) FILTER (isFraud = 1 AND isFlaggedFraud = 0) AS fn,
+       COUNT(*) FILTER (isFraud = 0 AND isFlaggedFraud = 0) AS tn
+FROM {_DELIVERIES}"""
+
+FLAG_METRICS_SQL = f"""
+WITH c AS ({_COUNTS}),
+r AS (SELECT *, CAST(tp + tn AS DOUBLE) / (tp + fp + fn + tn) AS accuracy,
+             CASE WHEN tp + fp = 0 THEN 0.0 ELSE CAST(tp AS DOUBLE) / (tp + fp) END AS precision,
+             CASE WHEN tp + fn = 0 THEN 0.0 ELSE CAST(tp AS DOUBLE) / (tp + fn) END AS recall
+      FROM c)
+SELECT tp, fp, fn, tn, accuracy, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0.0
+            ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM r"""
+
+FLAG_FBETA_SQL = f"""
+WITH c AS ({_COUNTS}),
+r AS (SELECT CASE WHEN tp + fp = 0 THEN 0.0 ELSE CAST(tp AS DOUBLE) / (tp + fp) END AS p,
+             CASE WHEN tp + fn = 0 THEN 0.0 ELSE CAST(tp AS DOUBLE) / (tp + fn) END AS r FROM c)
+SELECT CAST(beta AS INTEGER) AS beta,
+       CASE WHEN beta * beta * p + r = 0 THEN 0.0
+            ELSE (1 + beta * beta) * p * r / (beta * beta * p + r) END AS fbeta
+FROM r, (VALUES (1), (2), (3)) AS b(beta)"""
+
+ZERO_SHARE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column, COUNT(*) FILTER ({c} = 0) AS n_zero, "
+    f"COUNT(*) FILTER ({c} = 0) / COUNT(*) AS share_zero, "
+    f"COUNT(*) FILTER ({c} = 0) > 0 AS has_zero FROM {_DELIVERIES}"
+    for c in ["step", *AMOUNTS])
+
+DRAIN_DECISION_SQL = f"""
+SELECT txn_id, s AS score, CAST(s >= 0.5 AS INTEGER) AS decision
+FROM (SELECT txn_id, CASE WHEN amount + oldbalanceOrg = 0 THEN 0.0
+                          ELSE amount / (amount + oldbalanceOrg) END AS s FROM {_DELIVERIES})"""
+
+DRAIN_LOG_LOSS_SQL = f"""
+SELECT COUNT(*) AS n, AVG(-(isFraud * ln(p) + (1 - isFraud) * ln(1 - p))) AS log_loss
+FROM (SELECT isFraud, least(greatest(CASE WHEN amount + oldbalanceOrg = 0 THEN 0.0
+                                           ELSE amount / (amount + oldbalanceOrg) END, 1e-15),
+                            1 - 1e-15) AS p FROM {_DELIVERIES})"""
+
+SCORE_AUC_SQL = f"""
+WITH d AS (SELECT isFraud AS y, CAST(isFlaggedFraud AS DOUBLE) AS flag,
+                  CASE WHEN amount + oldbalanceOrg = 0 THEN 0.0
+                       ELSE amount / (amount + oldbalanceOrg) END AS drain FROM {_DELIVERIES}),
+l AS (SELECT 'flag' AS score, y, flag AS s FROM d UNION ALL SELECT 'drain', y, drain FROM d),
+r AS (SELECT score, y, rank() OVER (PARTITION BY score ORDER BY s)
+             + (COUNT(*) OVER (PARTITION BY score, s) - 1) / 2.0 AS rk FROM l)
+SELECT score, CASE WHEN SUM(y) = 0 OR SUM(1 - y) = 0 THEN NULL
+                   ELSE (SUM(rk) FILTER (y = 1) - SUM(y) * (SUM(y) + 1) / 2.0)
+                        / (SUM(y) * SUM(1 - y)) END AS auc
+FROM r GROUP BY score"""

@@ -225,3 +225,38 @@ def unfinished_trials(log: DataFrame, planned: int = PLANNED_TRIALS) -> DataFram
 
 def trial_store_resume(spark: SparkSession, root: str) -> DataFrame:
     return unfinished_trials(_trials(spark, root))
+
+
+# --------------------------------------------------------------- reference SQL (DuckDB tests)
+
+STUDY_OVERVIEW_SQL = """
+SELECT study_name, COUNT(*) AS n_trials,
+       COUNT(*) FILTER (state = 'COMPLETE') AS n_complete,
+       COUNT(*) FILTER (state = 'PRUNED') AS n_pruned,
+       COUNT(*) FILTER (state = 'FAIL') AS n_fail,
+       COUNT(*) FILTER (state = 'RUNNING') AS n_running,
+       CASE WHEN bool_or(len(objectives) = 1) THEN
+            CASE WHEN max(directions[1]) = 'minimize'
+                 THEN MIN(value) FILTER (state = 'COMPLETE' AND len(objectives) = 1)
+                 ELSE MAX(value) FILTER (state = 'COMPLETE' AND len(objectives) = 1) END
+       END AS best_value,
+       MIN(datetime_start) AS first_start, MAX(datetime_complete) AS last_complete,
+       coalesce(SUM(epoch_us(datetime_complete) - epoch_us(datetime_start)) / 1e6, 0)
+         AS busy_seconds
+FROM trials GROUP BY study_name"""
+
+RUNNING_BEST_SQL = """
+SELECT study_name, number, value,
+       CASE WHEN directions[1] = 'minimize'
+            THEN MIN(value) OVER (PARTITION BY study_name ORDER BY number)
+            ELSE MAX(value) OVER (PARTITION BY study_name ORDER BY number) END AS best_so_far
+FROM trials WHERE state = 'COMPLETE' AND len(objectives) = 1"""
+
+UNFINISHED_TRIALS_SQL = """
+WITH s AS (SELECT DISTINCT study_name FROM trials),
+p AS (SELECT study_name, CAST(n AS INTEGER) AS number FROM s, range(0, 600) AS t(n))
+SELECT p.study_name, p.number,
+       EXISTS (SELECT 1 FROM trials t WHERE t.study_name = p.study_name
+               AND t.number = p.number AND t.state = 'RUNNING') AS was_started
+FROM p WHERE NOT EXISTS (SELECT 1 FROM trials t WHERE t.study_name = p.study_name
+                         AND t.number = p.number AND t.state IN ('COMPLETE', 'PRUNED', 'FAIL'))"""

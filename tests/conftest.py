@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
                .config("spark.checkpoint.dir", str(work / "checkpoints"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    session.conf.set("spark.checkpoint.dir", str(work / "checkpoints"))
     yield session
 
 
