@@ -69,8 +69,9 @@ def sequential_iqr(df: DataFrame, columns: list[str], widths: dict[str, float] |
     widths = widths or {}
     fences = []
     cur = df
+    bound = df.count()
     for c in columns:
-        q1, q3 = exact_quantiles(cur, [c], [0.25, 0.75])[c]
+        q1, q3 = exact_quantiles(cur, [c], [0.25, 0.75], n_rows=bound)[c]
         b = widths.get(c, default_width)
         if q1 is None:
             lo = hi = None

@@ -63,15 +63,32 @@ def macro_report(df: DataFrame, truth: str, pred: str, classes=(0, 1)) -> DataFr
 
 def roc_auc(df: DataFrame, truth: str, score: str) -> float | None:
     """P(score of a random positive > that of a random negative), ties counting one half."""
-    by_score = df.groupBy(F.col(score).cast("double").alias("s")).agg(
-        F.count_if(F.col(truth) == 1).alias("pos"), F.count_if(F.col(truth) != 1).alias("neg"))
-    totals = by_score.agg(F.sum("pos"), F.sum("neg"), F.count(F.lit(1))).first()
-    n_pos, n_neg, n_scores = totals
-    if not n_pos or not n_neg:
-        return None
-    cum = running_sums(by_score, "s", ["neg"], n_rows=n_scores)
-    wins = cum.agg(F.sum(F.col("pos") * (F.col("before_neg") + 0.5 * F.col("neg")))).first()[0]
-    return float(wins) / (n_pos * n_neg)
+    return roc_aucs(df, truth, [score])[score]
+
+
+def roc_aucs(df: DataFrame, truth: str, scores: list[str]) -> dict[str, float | None]:
+    """ROC AUC of several score columns from one grouped pass and one running sum.
+
+    Rows are first reduced to (score name, distinct value, positives, negatives), so hot score
+    values cost nothing extra; running negative counts over the distinct values come from
+    bucketed prefix sums, never a single-task window.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(s).alias("name"),
+                                         F.col(s).cast("double").alias("s")) for s in scores]))
+    long = df.select(F.col(truth).alias("__y"), cells.alias("c")).select("__y", "c.*")
+    by_score = long.groupBy("name", "s").agg(F.count_if(F.col("__y") == 1).alias("pos"),
+                                             F.count_if(F.col("__y") != 1).alias("neg")).cache()
+    cum = running_sums(by_score, "s", ["neg"], groups=["name"])
+    res = {r["name"]: r for r in cum.groupBy("name").agg(
+        F.sum(F.col("pos") * (F.col("before_neg") + 0.5 * F.col("neg"))).alias("wins"),
+        F.sum("pos").alias("p"), F.sum("neg").alias("n")).collect()}
+    by_score.unpersist()
+    out = {}
+    for s in scores:
+        r = res.get(s)
+        out[s] = None if r is None or not r["p"] or not r["n"] else \
+            float(r["wins"]) / (r["p"] * r["n"])
+    return out
 
 
 def log_loss(df: DataFrame, truth: str, prob: str, eps: float = 1e-15) -> tuple[int, float]:

@@ -72,10 +72,10 @@ def drain_score():
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
     scored = deliveries(spark, root).select("isFraud", F.col("isFlaggedFraud").alias("flag"),
-                                            drain_score().alias("drain")).cache()
-    rows = [(s, metrics.roc_auc(scored, "isFraud", s)) for s in ("flag", "drain")]
-    scored.unpersist()
-    return spark.createDataFrame(rows, "score string, auc double")
+                                            drain_score().alias("drain"))
+    aucs = metrics.roc_aucs(scored, "isFraud", ["flag", "drain"])
+    return spark.createDataFrame([(s, aucs[s]) for s in ("flag", "drain")],
+                                 "score string, auc double")
 
 
 def log_loss(spark: SparkSession, root: str) -> DataFrame:
