@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from .columns import quote
 
 
+WIDE_COLUMNS = 24
+
+
 @dataclass
 class Moments:
     """Count, sums and Gram matrix of columns [x_1..x_p, (y)] over complete rows."""
@@ -55,6 +58,9 @@ def moments(df: DataFrame, cols: list[str | Column], names: list[str] | None = N
         complete = complete & e.isNotNull()
     if where is not None:
         complete = complete & where
+    if p > WIDE_COLUMNS:
+        return _wide_moments(df.where(complete).select(
+            *[e.alias(f"v{i}") for i, e in enumerate(exprs)]), names, p)
     sel = df.select(*[F.when(complete, e).alias(f"v{i}") for i, e in enumerate(exprs)],
                     complete.alias("ok"))
     aggs = [F.count_if(F.col("ok")).alias("n")]
@@ -70,6 +76,29 @@ def moments(df: DataFrame, cols: list[str | Column], names: list[str] | None = N
     return Moments(names, float(row["n"]), sums, gram)
 
 
+def _wide_moments(sel: DataFrame, names: list[str], p: int) -> Moments:
+    """Moments of many columns: each partition folds its Arrow batches into a partial count,
+    sums and Gram matrix with NumPy, emitted as (index, value) rows and summed by index, so the
+    plan stays small however wide the input is."""
+    import pandas as pd
+
+    def partial(batches):
+        n, sums, gram = 0.0, np.zeros(p), np.zeros((p, p))
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=np.float64)
+            n += len(x)
+            sums += x.sum(axis=0)
+            gram += x.T @ x
+        keys = np.arange(-1, p + p * p, dtype=np.int64)
+        yield pd.DataFrame({"k": keys, "v": np.concatenate([[n], sums, gram.ravel()])})
+    tot = sel.mapInPandas(partial, "k long, v double").groupBy("k").agg(F.sum("v").alias("v"))
+    got = {r["k"]: r["v"] for r in tot.collect()}
+    n = got.get(-1, 0.0)
+    sums = np.array([got.get(i, 0.0) for i in range(p)])
+    gram = np.array([got.get(p + i, 0.0) for i in range(p * p)]).reshape(p, p)
+    return Moments(names, float(n), sums, gram)
+
+
 def ridge(m: Moments, features: list[str], target: str, l2: float,
           intercept: bool = True) -> tuple[float, np.ndarray]:
     """Minimise sum of squared residuals + l2 * |w|^2, intercept unpenalised."""

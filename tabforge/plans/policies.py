@@ -182,7 +182,7 @@ def gbt(rounds: int, depth: int = 5, step: float = 0.1, subsample: float = 1.0,
                         stepSize=step, subsamplingRate=subsample, seed=seed)
 
 
-def fit_premium_model(train: DataFrame, rounds: int = 60, depth: int = 5, step: float = 0.1,
+def fit_premium_model(train: DataFrame, rounds: int = 60, depth: int = 3, step: float = 0.1,
                       subsample: float = 1.0) -> tuple[PipelineModel, list[str]]:
     prep, names = fit_features(train)
     pipe = Pipeline(stages=[prep, VectorAssembler(inputCols=names, outputCol="features",
