@@ -183,9 +183,9 @@ def survey_screening(spark: SparkSession, root: str) -> DataFrame:
     ridge_pred = test_x.select(LABEL, (score > 0).cast("int").alias("prediction"))
     results.append(("ridge_classifier", ridge_pred))
     for name, est in [("random_forest", models.forest(LABEL)),
-                      ("boosted_trees", models.boosted(LABEL, rounds=100, depth=4)),
+                      ("boosted_trees", models.boosted(LABEL, rounds=40, depth=4)),
                       ("dense_network", models.perceptron(LABEL, len(names), start=64,
-                                                          floor=16))]:
+                                                          floor=16, max_iter=100))]:
         model = models.fit_classifier(balanced, names, LABEL, est)
         results.append((name, models.scored(model, test_x, "id", LABEL)))
     rows = []
