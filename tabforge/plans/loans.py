@@ -470,6 +470,17 @@ def credit_prep(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/parquet")
 
 
+def svm_smote(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled loans (numeric features mean-filled, standardised) with minority rows added at
+    support vectors of a linear SVM: interpolated from borderline seeds, extrapolated from safe
+    ones."""
+    from ..operators import resample
+    from ..operators.clean import fit_mean_imputer
+    lab = _labelled(spark, root)
+    filled = fit_mean_imputer(lab, NUMERIC).transform(lab).select("id", *NUMERIC, LABEL)
+    return resample.svm_smote(filled, "id", NUMERIC, LABEL, k=10, m=10, seed=SEED)
+
+
 def credit_ann_search(spark: SparkSession, root: str, n_settings: int = 8) -> DataFrame:
     """Multi-objective search over dense network shapes (validation log loss down, accuracy up),
     every trial logged; the Pareto-best trials are flagged and the one with the lowest loss is

@@ -109,6 +109,12 @@ def knn_join(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return knn(_complete(_survey(spark, root)), "id", FEATURES, k)
 
 
+def approx_knn_join(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Approximate neighbours for large data: projection windows plus one refinement round."""
+    from ..operators.neighbors import approx_knn
+    return approx_knn(_complete(_survey(spark, root)), "id", FEATURES, k)
+
+
 def three_way(df: DataFrame) -> DataFrame:
     first = split.stratified_split(df, "id", LABEL, 0.2, f"{SEED}:test",
                                    labels=("test", "rest"))
