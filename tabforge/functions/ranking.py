@@ -69,11 +69,11 @@ def ordered_positions(df: DataFrame, order_col: str, tiebreak: str | None = None
     edges = df.approxQuantile(order_col, probs, 1.0 / (4 * n_buckets)) if n else []
     splits = sorted({float(e) for e in edges if e is not None})
     splits = [-math.inf, *splits, math.inf]
-    keyed = df.withColumn("__key", F.col(order_col).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="__key", outputCol="__b",
+    keyed = df.withColumn("__okey", F.col(order_col).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="__okey", outputCol="__b",
                           handleInvalid="keep").transform(keyed)
     order = [F.col(order_col)] + ([F.col(tiebreak)] if tiebreak else [])
-    res = _number_in_buckets(bucketed.drop("__key"), F.col("__b").cast("int"), order, groups,
+    res = _number_in_buckets(bucketed.drop("__okey"), F.col("__b").cast("int"), order, groups,
                              out)
     return res.drop("__b")
 
@@ -108,9 +108,9 @@ def running_sums(df: DataFrame, order_col: str, value_cols: list[str],
     probs = [i / n_buckets for i in range(1, n_buckets)]
     edges = df.approxQuantile(order_col, probs, 1.0 / (4 * n_buckets)) if n else []
     splits = [-math.inf, *sorted({float(e) for e in edges if e is not None}), math.inf]
-    keyed = df.withColumn("__key", F.col(order_col).cast("double"))
-    b = Bucketizer(splits=splits, inputCol="__key", outputCol="__bucket",
-                   handleInvalid="keep").transform(keyed).drop("__key")
+    keyed = df.withColumn("__okey", F.col(order_col).cast("double"))
+    b = Bucketizer(splits=splits, inputCol="__okey", outputCol="__bucket",
+                   handleInvalid="keep").transform(keyed).drop("__okey")
     totals = b.groupBy(*groups, "__bucket").agg(*[F.sum(c).alias(f"__t_{c}") for c in value_cols])
     w_off = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(
         Window.unboundedPreceding, -1)

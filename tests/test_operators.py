@@ -202,3 +202,18 @@ def test_mention_pattern_is_leftmost_longest(spark):
     pat = text.mention_pattern(["Port Cassick", "first", "the first ten minutes"])
     got = df.select(F.regexp_extract_all("t", F.lit(pat), 0).alias("m")).first().m
     assert got == ["Port Cassick", "the first ten minutes", "first"]
+
+
+def test_approx_knn_recall_and_true_distances(spark):
+    rng = np.random.default_rng(3)
+    pts = np.round(rng.normal(size=(600, 4)), 2)
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)],
+                               "id long, a double, b double, c double, d double")
+    from tabforge.operators.neighbors import approx_knn
+    got = approx_knn(df, "id", ["a", "b", "c", "d"], 5, window=64).collect()
+    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
+    np.fill_diagonal(d, np.inf)
+    exact = {i: set(np.lexsort((np.arange(len(pts)), d[i]))[:5]) for i in range(len(pts))}
+    hits = sum(r.neighbor_id in exact[r.id] for r in got)
+    assert len(got) == 600 * 5 and hits / len(got) >= 0.9
+    assert all(math.isclose(r.distance, d[r.id, r.neighbor_id]) for r in got)
