@@ -111,8 +111,8 @@ def _is_punct(ch: str) -> bool:
     return unicodedata.category(ch).startswith("P")
 
 
-def normalize_tokens(text: str | None) -> list[str]:
-    """Subword-tokenizer normalisation of one string into word and punctuation tokens."""
+def _normalize_tokens_by_char(text: str | None) -> list[str]:
+    """Reference implementation, one character at a time (used when ``regex`` is absent)."""
     if text is None:
         return []
     out = []
@@ -145,6 +145,34 @@ def normalize_tokens(text: str | None) -> list[str]:
     return tokens
 
 
+try:
+    import regex as _re
+
+    _CJK_CLASS = "".join(f"\\U{lo:08X}-\\U{hi:08X}" for lo, hi in CJK_RANGES)
+    _PUNCT_CLASS = r"\p{P}\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E"
+    _SPACES = _re.compile(r"[\t\n\r]")
+    _DROP = _re.compile("[\x00\uFFFD\\p{Cc}\\p{Cf}]")
+    _CJK = _re.compile(f"([{_CJK_CLASS}])")
+    _MARKS = _re.compile(r"\p{Mn}")
+    _TOKEN = _re.compile(f"[{_PUNCT_CLASS}]|[^{_PUNCT_CLASS}\\s]+")
+
+    def normalize_tokens(text: str | None) -> list[str]:
+        """Subword-tokenizer normalisation of one string into word and punctuation tokens:
+        tab/newline/return to spaces, drop NUL, U+FFFD and Cc/Cf characters, space out CJK
+        ideographs, NFD without combining marks, lower-case, split on white space and make
+        every punctuation character its own token."""
+        if text is None:
+            return []
+        t = _DROP.sub("", _SPACES.sub(" ", text))
+        t = _MARKS.sub("", unicodedata.normalize("NFD", _CJK.sub(r" \1 ", t))).lower()
+        out = []
+        for word in t.split():
+            out.extend(_TOKEN.findall(word))
+        return out
+except ImportError:
+    normalize_tokens = _normalize_tokens_by_char
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def normalized_tokens(texts: pd.Series) -> pd.Series:
     return texts.map(normalize_tokens)

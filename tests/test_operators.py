@@ -217,3 +217,11 @@ def test_approx_knn_recall_and_true_distances(spark):
     hits = sum(r.neighbor_id in exact[r.id] for r in got)
     assert len(got) == 600 * 5 and hits / len(got) >= 0.9
     assert all(math.isclose(r.distance, d[r.id, r.neighbor_id]) for r in got)
+
+
+def test_fast_normalisation_matches_reference():
+    # Made-up strings covering control characters, accents, CJK, zero-width and punctuation.
+    samples = ["It's 10/10, GREAT!", "a\x00b​c\tDéjà 中文 ok。", "", None,
+               "Ａｂｃ — “quoted” ½ ﬁ\r\nend", "x�y <br /><br />z"]
+    for s in samples:
+        assert text.normalize_tokens(s) == text._normalize_tokens_by_char(s)
