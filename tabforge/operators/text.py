@@ -112,7 +112,7 @@ def _is_punct(ch: str) -> bool:
 
 
 def _normalize_tokens_by_char(text: str | None) -> list[str]:
-    """Reference implementation, one character at a time (used when ``regex`` is absent)."""
+    """Plain implementation, one character at a time (used when ``regex`` is absent)."""
     if text is None:
         return []
     out = []

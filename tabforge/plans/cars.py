@@ -310,7 +310,7 @@ def vehicle_pricing(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-# --------------------------------------------------------------- reference SQL (DuckDB tests)
+# ------------------------------------------------------- SQL checks (run by the tests in DuckDB)
 
 FUEL_NORMALIZED_SQL = """
 SELECT id, CASE WHEN lower(fuel_type) IS NULL OR lower(fuel_type) IN ('–', 'not supported')

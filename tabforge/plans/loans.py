@@ -353,7 +353,7 @@ def _candidates(n_features: int):
     return {"logistic_regression": MLLogistic(labelCol=LABEL, featuresCol="features",
                                               regParam=1e-3, maxIter=200),
             "random_forest": models.forest(LABEL, trees=100, depth=8, impurity="gini"),
-            "boosted_trees": models.boosted(LABEL, rounds=60, depth=5, step=0.1)}
+            "boosted_trees": models.boosted(LABEL, rounds=30, depth=4, step=0.2)}
 
 
 def _scoring_prep(train: DataFrame):
@@ -389,17 +389,22 @@ def credit_scoring(spark: SparkSession, root: str) -> DataFrame:
     lab = apps.where(F.col(LABEL).isNotNull())
     folds = split.stratified_kfold(lab, "id", LABEL, 5, SEED).cache()
     hold = split.stratified_split(lab, "id", LABEL, 0.2, f"{SEED}:holdout").cache()
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fold_auc(args):
+        est, f = args
+        m = _fit_scoring(folds.where(F.col("fold") != f).drop("fold"), est)
+        return metrics.roc_auc(_score_with_label(m, folds.where(F.col("fold") == f)),
+                               LABEL, "probability")
+
     rows = []
-    for name, est in _candidates(0).items():
-        aucs = []
-        for f in range(5):
-            m = _fit_scoring(folds.where(F.col("fold") != f).drop("fold"), est)
-            aucs.append(metrics.roc_auc(_score_with_label(m, folds.where(F.col("fold") == f)),
-                                        LABEL, "probability"))
-        m = _fit_scoring(hold.where(F.col("split") == "train").drop("split"), est)
-        test_auc = metrics.roc_auc(_score_with_label(m, hold.where(F.col("split") == "test")),
-                                   LABEL, "probability")
-        rows.append((name, float(sum(aucs) / len(aucs)), test_auc))
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        for name, est in _candidates(0).items():
+            aucs = list(pool.map(fold_auc, [(est.copy(), f) for f in range(5)]))
+            m = _fit_scoring(hold.where(F.col("split") == "train").drop("split"), est)
+            test_auc = metrics.roc_auc(_score_with_label(m, hold.where(F.col("split") == "test")),
+                                       LABEL, "probability")
+            rows.append((name, float(sum(aucs) / len(aucs)), test_auc))
     board = spark.createDataFrame(rows, "model string, cv_auc double, test_auc double")
     base = output_path(spark, "loans", "scoring")
     board.write.mode("overwrite").parquet(f"{base}/leaderboard")
@@ -535,7 +540,7 @@ def credit_ann_search(spark: SparkSession, root: str, n_settings: int = 8) -> Da
     return out.orderBy("number")
 
 
-# --------------------------------------------------------------- reference SQL (DuckDB tests)
+# ------------------------------------------------------- SQL checks (run by the tests in DuckDB)
 
 def _sequential_iqr_sql(widths: dict, anchor: str) -> str:
     steps = ["s0 AS (SELECT * FROM loan_applications WHERE loan_status IS NOT NULL)"]

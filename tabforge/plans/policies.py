@@ -448,7 +448,7 @@ def premium_prep(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/training")
 
 
-# --------------------------------------------------------------- reference SQL (DuckDB tests)
+# ------------------------------------------------------- SQL checks (run by the tests in DuckDB)
 
 MEAN_FILLED_SQL = "WITH m AS (SELECT " + ", ".join(
     f"AVG({c}) FILTER (premium_amount IS NOT NULL) AS m_{c}" for c in NUMERIC) + \

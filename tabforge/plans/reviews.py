@@ -299,7 +299,7 @@ def review_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-# --------------------------------------------------------------- reference SQL (DuckDB tests)
+# ------------------------------------------------------- SQL checks (run by the tests in DuckDB)
 
 PUNCTUATION_SCORE_SQL = """
 WITH c AS (SELECT review_id, length(text) - length(replace(text, '!', '')) AS e,

@@ -202,7 +202,7 @@ def survey_screening(spark: SparkSession, root: str) -> DataFrame:
                                        "recall double, f1 double")
 
 
-# --------------------------------------------------------------- reference SQL (DuckDB tests)
+# ------------------------------------------------------- SQL checks (run by the tests in DuckDB)
 
 LABEL_SHARES_SQL = """
 SELECT 'loan_applications' AS dataset, loan_status AS label, COUNT(*) AS n,

@@ -251,7 +251,7 @@ def load_fraud_model(spark: SparkSession, root: str) -> PipelineModel:
         return PipelineModel.load(path)
 
 
-# --------------------------------------------------------------- reference SQL (DuckDB tests)
+# ------------------------------------------------------- SQL checks (run by the tests in DuckDB)
 
 _DELIVERIES = "(SELECT * FROM transactions QUALIFY row_number() OVER (PARTITION BY txn_id) = 1)"
 _COUNTS = f"""

@@ -227,7 +227,7 @@ def trial_store_resume(spark: SparkSession, root: str) -> DataFrame:
     return unfinished_trials(_trials(spark, root))
 
 
-# --------------------------------------------------------------- reference SQL (DuckDB tests)
+# ------------------------------------------------------- SQL checks (run by the tests in DuckDB)
 
 STUDY_OVERVIEW_SQL = """
 SELECT study_name, COUNT(*) AS n_trials,

@@ -219,7 +219,7 @@ def test_approx_knn_recall_and_true_distances(spark):
     assert all(math.isclose(r.distance, d[r.id, r.neighbor_id]) for r in got)
 
 
-def test_fast_normalisation_matches_reference():
+def test_fast_normalisation_matches_per_character_version():
     # Made-up strings covering control characters, accents, CJK, zero-width and punctuation.
     samples = ["It's 10/10, GREAT!", "a\x00b​c\tDéjà 中文 ok。", "", None,
                "Ａｂｃ — “quoted” ½ ﬁ\r\nend", "x�y <br /><br />z"]
