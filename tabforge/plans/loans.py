@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import safe_div
 from ..operators import clean, encode, profile, schema, split
-from ..session import output_path
+from ..session import data_tag, output_path
 from ..sources.tables import SCHEMAS, read_table, table_path
 
 NUMERIC = ["person_age", "person_income", "person_emp_length", "loan_amnt", "loan_int_rate",
@@ -406,7 +406,7 @@ def credit_scoring(spark: SparkSession, root: str) -> DataFrame:
                                        LABEL, "probability")
             rows.append((name, float(sum(aucs) / len(aucs)), test_auc))
     board = spark.createDataFrame(rows, "model string, cv_auc double, test_auc double")
-    base = output_path(spark, "loans", "scoring")
+    base = output_path(spark, "loans", "scoring", data_tag(root))
     board.write.mode("overwrite").parquet(f"{base}/leaderboard")
     best = max(rows, key=lambda r: (r[1], r[0]))[0]
     model = _fit_scoring(lab, _candidates(0)[best])
@@ -419,7 +419,7 @@ def credit_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 def load_scoring_model(spark: SparkSession, root: str):
     from pyspark.ml import PipelineModel
-    path = output_path(spark, "loans", "scoring", "model")
+    path = output_path(spark, "loans", "scoring", data_tag(root), "model")
     try:
         return PipelineModel.load(path)
     except Exception:
@@ -486,7 +486,7 @@ def svm_smote(spark: SparkSession, root: str) -> DataFrame:
     return resample.svm_smote(filled, "id", NUMERIC, LABEL, k=10, m=10, seed=SEED)
 
 
-def credit_ann_search(spark: SparkSession, root: str, n_settings: int = 8) -> DataFrame:
+def credit_ann_search(spark: SparkSession, root: str, n_settings: int = 6) -> DataFrame:
     """Multi-objective search over dense network shapes (validation log loss down, accuracy up),
     every trial logged; the Pareto-best trials are flagged and the one with the lowest loss is
     refit on all training rows and saved."""
@@ -500,13 +500,13 @@ def credit_ann_search(spark: SparkSession, root: str, n_settings: int = 8) -> Da
     imputer = fit_mean_imputer(train, feats)
     scaler = encode.fit_standard(imputer.transform(train), feats)
     rng = random.Random(SEED)
-    base = output_path(spark, "loans", "ann_search")
+    base = output_path(spark, "loans", "ann_search", data_tag(root))
     log = TrialLog(spark, f"{base}/trials",
                    "number int, start_width int, floor int, max_iter int, step double, "
                    "loss double, accuracy double")
     done = {r["number"] for r in log.read().select("number").collect()}
     settings = [{"number": i, "start_width": rng.choice([32, 64, 128]),
-                 "floor": rng.choice([8, 16, 25]), "max_iter": rng.choice([50, 100, 200]),
+                 "floor": rng.choice([8, 16, 25]), "max_iter": rng.choice([30, 60, 100]),
                  "step": math.exp(rng.uniform(math.log(0.01), math.log(0.1)))}
                 for i in range(n_settings)]
     for s in settings:

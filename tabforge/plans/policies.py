@@ -23,7 +23,7 @@ from ..functions.linalg import components_for, moments, principal_axes, ridge
 from ..operators import clean, encode, metrics, profile, select, split
 from ..operators.fitted import FittedTransform
 from ..operators.neighbors import local_outlier_factor
-from ..session import output_path
+from ..session import data_tag, output_path
 from ..sources.stores import TrialLog
 from ..sources.tables import SCHEMAS, read_table
 
@@ -306,7 +306,7 @@ def search(spark: SparkSession, train: DataFrame, n_settings: int, log: TrialLog
 def premium_regression(spark: SparkSession, root: str, n_settings: int = 20) -> DataFrame:
     """Search on a seeded 80% (held-out report on the rest), refit the winner on all priced
     policies, save it and price every unpriced policy (export written with a header)."""
-    base = output_path(spark, "policies", "premium")
+    base = output_path(spark, "policies", "premium", data_tag(root))
     train, test = _holdout(spark, root)
     trials = search(spark, train, n_settings, TrialLog(spark, f"{base}/trials", SEARCH_SCHEMA))
     best = min(trials, key=lambda r: (r["cv_rmsle"], r["number"]))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators import metrics, split, text
 from ..operators.models import positive_probability
-from ..session import output_path
+from ..session import data_tag, output_path
 from ..sources.stores import cached_dataset, exists
 from ..sources.tables import read_table
 
@@ -134,7 +134,7 @@ def pad_and_mask(spark: SparkSession, root: str) -> DataFrame:
 def review_encoding_cache(spark: SparkSession, root: str, location: str | None = None,
                           force: bool = False) -> DataFrame:
     """Padded encodings stored once with a completion marker and reused on later runs."""
-    location = location or output_path(spark, "reviews", "encodings")
+    location = location or output_path(spark, "reviews", "encodings", data_tag(root))
     df, _ = cached_dataset(spark, location, lambda: pad_and_mask(spark, root), force=force)
     return df
 

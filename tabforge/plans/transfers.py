@@ -21,7 +21,7 @@ from ..functions.linalg import moments, pearson
 from ..operators import metrics, profile, split
 from ..operators.fitted import FittedTransform
 from ..operators.impute import bayes_solver, chained_impute
-from ..session import output_path
+from ..session import data_tag, output_path
 from ..sources.tables import read_table
 
 AMOUNTS = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
@@ -229,7 +229,7 @@ def fraud_screening(spark: SparkSession, root: str) -> DataFrame:
     train = parts.where(F.col("split") == "train").drop("split")
     test = parts.where(F.col("split") == "test").drop("split")
     model = train_fraud_model(train)
-    model.write().overwrite().save(output_path(spark, *MODEL_DIR))
+    model.write().overwrite().save(output_path(spark, *MODEL_DIR, data_tag(root)))
     scored = score(model, test).cache()
     c = metrics.confusion(scored, "isFraud", "prediction")
     r = metrics.rates(c)
@@ -243,7 +243,7 @@ def fraud_screening(spark: SparkSession, root: str) -> DataFrame:
 
 def load_fraud_model(spark: SparkSession, root: str) -> PipelineModel:
     """The saved screening model; trained once by :func:`fraud_screening` when absent."""
-    path = output_path(spark, *MODEL_DIR)
+    path = output_path(spark, *MODEL_DIR, data_tag(root))
     try:
         return PipelineModel.load(path)
     except Exception:

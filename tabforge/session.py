@@ -63,6 +63,13 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), "tabforge", *parts])
 
 
+def data_tag(root: str) -> str:
+    """Short stable tag of a data folder, so stored models, logs and caches built from one set of
+    tables are never reused for another."""
+    import hashlib
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path under the work folder, for one run's scratch tables."""
     return output_path(spark, *parts, uuid.uuid4().hex)
