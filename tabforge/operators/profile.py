@@ -209,7 +209,7 @@ def low_cardinality(df: DataFrame, columns: list[str], limit: int = 10) -> DataF
     distinct counts come from one grouped pass.
     """
     spark = df.sparkSession
-    est = df.agg(*[F.approx_count_distinct(quote(c), 0.01).alias(f"a{i}")
+    est = df.agg(*[F.approx_count_distinct(quote(c), 0.05).alias(f"a{i}")
                    for i, c in enumerate(columns)]).first()
     cands = [c for i, c in enumerate(columns) if est[f"a{i}"] <= 4 * limit + 10]
     if not cands:
@@ -219,10 +219,12 @@ def low_cardinality(df: DataFrame, columns: list[str], limit: int = 10) -> DataF
     return counts.where(F.col("n_distinct") <= limit)
 
 
-def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.01,
+def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.02,
                     exact_below: int = 1000) -> DataFrame:
     """HyperLogLog distinct counts; columns estimated under ``exact_below`` are counted exactly.
 
+    A relative standard deviation of 2% keeps estimates within 5% with about 98% probability.
+
     Small cardinalities are where a relative error bound is weakest, and exact counting is cheap
     there because the per-value groups are few.
     """

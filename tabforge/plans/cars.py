@@ -340,3 +340,8 @@ LISTING_FOLDS_SQL = """
 WITH h AS (SELECT id, ('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 15))::BIGINT AS h
            FROM car_listings WHERE price IS NOT NULL)
 SELECT id, CAST((row_number() OVER (ORDER BY h, id) - 1) % 5 AS INTEGER) AS fold FROM h"""
+
+FEW_VALUES_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", COUNT(DISTINCT {c}) AS n_distinct FROM car_listings"
+    for c in ["brand", "model", "model_year", "milage", "fuel_type", "engine", "transmission",
+              "ext_col", "int_col", "accident", "clean_title", "price"]) + ") WHERE n_distinct <= 10"

@@ -610,3 +610,14 @@ GRADE_CODES_SQL = """
 SELECT loan_grade, CAST(row_number() OVER (ORDER BY loan_grade) - 1 AS INTEGER) AS code
 FROM (SELECT DISTINCT loan_grade FROM loan_applications
       WHERE loan_status IS NOT NULL AND loan_grade IS NOT NULL)"""
+
+BOX_FIGURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", q1, med AS median, q3, q3 - q1 AS iqr, "
+    f"(SELECT CAST(MIN({c}) AS DOUBLE) FROM loan_applications WHERE {c} >= q1 - 1.5 * (q3 - q1))"
+    f" AS lower_whisker, "
+    f"(SELECT CAST(MAX({c}) AS DOUBLE) FROM loan_applications WHERE {c} <= q3 + 1.5 * (q3 - q1))"
+    f" AS upper_whisker, "
+    f"(SELECT COUNT(*) FROM loan_applications WHERE {c} < q1 - 1.5 * (q3 - q1)) AS n_low, "
+    f"(SELECT COUNT(*) FROM loan_applications WHERE {c} > q3 + 1.5 * (q3 - q1)) AS n_high "
+    f"FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS med, "
+    f"quantile_cont({c}, 0.75) AS q3 FROM loan_applications)" for c in NUMERIC)

@@ -204,7 +204,7 @@ def _holdout(spark, root):
         parts.where(F.col("split") == "test").drop("split")
 
 
-def early_stopped(train: DataFrame, max_rounds: int = 150, patience: int = 10,
+def early_stopped(train: DataFrame, max_rounds: int = 100, patience: int = 10,
                   depth: int = 5, step: float = 0.1):
     """Boosting curve with a validation part of ``train``; the best round and the model refit
     to it. Returns (model, curve rows, best round)."""
@@ -487,3 +487,18 @@ WITH h AS (SELECT id, ('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 15))
            FROM policies WHERE premium_amount IS NOT NULL),
 r AS (SELECT id, row_number() OVER (ORDER BY h, id) - 1 AS pos, COUNT(*) OVER () AS n FROM h)
 SELECT id, CASE WHEN pos < ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split FROM r"""
+
+# Category columns of the one-hot job with the values this data holds among priced policies.
+ONE_HOT_VALUES = {"policy_type": ["Basic", "Comprehensive", "Premium"],
+                  "location": ["Rural", "Suburban", "Urban"],
+                  "property_type": ["Apartment", "Condo", "House"],
+                  "smoking_status": ["No", "Yes"]}
+
+ONE_HOT_SQL = "SELECT id, " + ", ".join(
+    f"CAST(coalesce({c} = '{v}', false) AS INTEGER) AS {c}_{v}"
+    for c, vs in ONE_HOT_VALUES.items() for v in vs) + " FROM policies"
+
+MODE_FILLED_SQL = "SELECT id, " + ", ".join(
+    f"coalesce({c}, (SELECT {c} FROM policies WHERE premium_amount IS NOT NULL AND {c} IS NOT "
+    f"NULL GROUP BY {c} ORDER BY COUNT(*) DESC, {c} LIMIT 1)) AS {c}" for c in CATEGORICAL) + \
+    " FROM policies"

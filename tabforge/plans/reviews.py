@@ -317,3 +317,14 @@ WITH h AS (SELECT review_id,
 r AS (SELECT review_id, row_number() OVER (ORDER BY h, review_id) - 1 AS pos FROM h)
 SELECT review_id, CAST(pos // 32 AS BIGINT) AS batch_id,
        CAST(pos % 32 AS INTEGER) AS position_in_batch FROM r"""
+
+# Unicode white space spelled out, since the SQL engine's \s covers ASCII only.
+_WHITE = r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+WORD_COUNTS_SQL = f"""
+WITH c AS (SELECT review_id,
+                  CAST(len(list_filter(string_split(regexp_replace(lower(text), '[^a-z{_WHITE}]', '',
+                                                                    'g'), ' '),
+                                       w -> w <> '')) AS INTEGER) AS n_words
+           FROM reviews)
+SELECT review_id, n_words, n_words = MAX(n_words) OVER () AS is_longest FROM c"""
