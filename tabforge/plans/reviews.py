@@ -325,6 +325,6 @@ WORD_COUNTS_SQL = f"""
 WITH c AS (SELECT review_id,
                   CAST(len(list_filter(string_split(regexp_replace(lower(text), '[^a-z{_WHITE}]', '',
                                                                     'g'), ' '),
-                                       w -> w <> '')) AS INTEGER) AS n_words
+                                       lambda w: w <> '')) AS INTEGER) AS n_words
            FROM reviews)
 SELECT review_id, n_words, n_words = MAX(n_words) OVER () AS is_longest FROM c"""

@@ -10,6 +10,7 @@ rebuilt.
 from __future__ import annotations
 
 import os
+import threading
 import uuid
 from collections.abc import Callable
 
@@ -21,11 +22,15 @@ class TrialLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
+        self._lock = threading.Lock()
 
     def append(self, rows: list[tuple]) -> None:
+        """Append rows; appends from concurrent trials in one process are serialised, since
+        two writers appending to one folder at once would share a staging directory."""
         if rows:
-            self.spark.createDataFrame(rows, self.schema).coalesce(1).write.mode("append") \
-                .parquet(self.path)
+            with self._lock:
+                self.spark.createDataFrame(rows, self.schema).coalesce(1).write \
+                    .mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         try:
