@@ -253,11 +253,11 @@ SEARCH_SCHEMA = ("number int, rounds int, depth int, step double, subsample doub
 
 
 def draw_settings(n: int, seed: int = SEED) -> list[dict]:
-    """Seeded random search space: rounds 10..40 by 10, depth 3..6, log-uniform step
+    """Seeded random search space: rounds 10..30 by 10, depth 2..5, log-uniform step
     0.05..0.3, subsample 0.6..1."""
     rng = random.Random(seed)
-    return [{"number": i, "rounds": rng.choice([10, 20, 30, 40]),
-             "depth": rng.randint(3, 6),
+    return [{"number": i, "rounds": rng.choice([10, 20, 30]),
+             "depth": rng.randint(2, 5),
              "step": math.exp(rng.uniform(math.log(0.05), math.log(0.3))),
              "subsample": rng.uniform(0.6, 1.0)} for i in range(n)]
 
@@ -287,7 +287,7 @@ def prepared_folds(train: DataFrame, k: int = 5) -> list[tuple[DataFrame, DataFr
 
 
 def search(spark: SparkSession, train: DataFrame, n_settings: int, log: TrialLog,
-           parallel: int = 4) -> list[dict]:
+           parallel: int = 8) -> list[dict]:
     """Random search by 5-fold CV RMSLE; each finished trial is appended to the durable log and
     trials already in the log are not rerun."""
     done = {r["number"]: r.asDict() for r in log.read().collect()}
