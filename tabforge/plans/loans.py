@@ -509,18 +509,19 @@ def credit_ann_search(spark: SparkSession, root: str, n_settings: int = 6) -> Da
                  "floor": rng.choice([8, 16, 25]), "max_iter": rng.choice([30, 60, 100]),
                  "step": math.exp(rng.uniform(math.log(0.01), math.log(0.1)))}
                 for i in range(n_settings)]
-    for s in settings:
-        if s["number"] in done:
-            continue
+    def run(s):
         est = models.perceptron(LABEL, len(feats), start=s["start_width"], floor=s["floor"],
                                 max_iter=s["max_iter"])
         est.setStepSize(s["step"])
         m = models.fit_classifier(train, feats, LABEL, est, prep=[imputer, scaler])
         sc = models.scored(m, valid, "id", LABEL)
-        n, loss = metrics.log_loss(sc, LABEL, "probability")
+        _, loss = metrics.log_loss(sc, LABEL, "probability")
         acc = metrics.rates(metrics.confusion(sc, LABEL, "prediction"))["accuracy"]
         log.append([(s["number"], s["start_width"], s["floor"], s["max_iter"], s["step"],
                      loss, acc)])
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(run, [s for s in settings if s["number"] not in done]))
     trials_df = log.read()
     as_trials = trials_df.select(
         F.lit("credit_ann").alias("study_name"), "number", F.lit("COMPLETE").alias("state"),
