@@ -188,12 +188,18 @@ def survey_screening(spark: SparkSession, root: str) -> DataFrame:
         score = score + F.lit(float(wi)) * F.col(n)
     ridge_pred = test_x.select(LABEL, (score > 0).cast("int").alias("prediction"))
     results.append(("ridge_classifier", ridge_pred))
-    for name, est in [("random_forest", models.forest(LABEL)),
-                      ("boosted_trees", models.boosted(LABEL, rounds=40, depth=4)),
-                      ("dense_network", models.perceptron(LABEL, len(names), start=64,
-                                                          floor=16, max_iter=100))]:
-        model = models.fit_classifier(balanced, names, LABEL, est)
-        results.append((name, models.scored(model, test_x, "id", LABEL)))
+    candidates = [("random_forest", models.forest(LABEL)),
+                  ("boosted_trees", models.boosted(LABEL, rounds=40, depth=4)),
+                  ("dense_network", models.perceptron(LABEL, len(names), start=64, floor=16,
+                                                      max_iter=100))]
+
+    def fit(item):
+        name, est = item
+        return name, models.scored(models.fit_classifier(balanced, names, LABEL, est), test_x,
+                                   "id", LABEL)
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        results += list(pool.map(fit, candidates))
     rows = []
     for name, pred in results:
         r = metrics.rates(metrics.confusion(pred, LABEL, "prediction"))
