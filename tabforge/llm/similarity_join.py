@@ -6,8 +6,8 @@ do are compared in full. All orders put tokens seen in many documents last, whic
 that many documents share out of the prefixes.
 
 Documents with equal sets form one class and are never paired with each other. Within the other
-groups only links to two members are looked up first; full pairs are formed only between parts
-that those links did not connect. So a large group of near copies costs about as much as its size.
+groups only links to two members are looked up first; parts that those links did not connect are then
+compared by short signatures, and only pairs that can be similar are compared in full.
 """
 
 from __future__ import annotations
@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 
 from tabforge.llm.components import connected_components
 from tabforge.llm.storage import broadcast_if_small, saved
-from tabforge.llm.words import WHITE_SPACE, WordHasher, mix, shingle_sets
+from tabforge.llm.words import WHITE_SPACE, WordHasher, distinct, mix, shingle_sets
 
 ORDERS = 2
 FREQUENT_TOKENS = 1 << 18
+TOKEN_GROUPS = 3_000_000  # so many are broadcast, about 24 bytes each
+PARITY_BITS = 1024
+GROUP_ROWS = 2000
 BLOCK_ROWS = 1000
 
 
@@ -43,6 +46,12 @@ def _set_key(tokens: np.ndarray) -> int:
     return int(mix(np.array([mix(tokens, 11).sum() + np.uint64(len(tokens))], np.uint64), 12).view(np.int64)[0])
 
 
+def _parity(tokens: np.ndarray) -> bytes:
+    """For each of PARITY_BITS slots, whether an odd number of tokens fall into it. Two sets differ in
+    at least as many tokens as their parities differ in bits."""
+    return np.packbits(np.bincount((tokens >> np.uint64(54)).astype(np.int64), minlength=PARITY_BITS) & 1 == 1).tobytes()
+
+
 def _repeated_tokens(docs: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Tokens found in many documents with their counts, most frequent first kept. All documents are
     counted; tokens seen once among neighbouring documents are left out before the shuffle. The list
@@ -54,7 +63,7 @@ def _repeated_tokens(docs: DataFrame, shingle_words: int) -> tuple[np.ndarray, n
             sets = []
             for block in _blocks([batch]):
                 words, bounds = hasher.words(_texts(block.column(0)))
-                sets += [np.unique(s) for s in shingle_sets(words, bounds, shingle_words)]
+                sets += [distinct(s) for s in shingle_sets(words, bounds, shingle_words)]
             if not sets:
                 continue
             tokens = np.sort(np.concatenate(sets))
@@ -81,7 +90,7 @@ def _prefixes(docs: DataFrame, shingle_words: int, percent: int, orders: int) ->
         known, counts = frequent.value
         for batch in _blocks(batches):
             words, bounds = hasher.words(_texts(batch.column(1)))
-            sets = [np.unique(s) for s in shingle_sets(words, bounds, shingle_words)]
+            sets = [distinct(s) for s in shingle_sets(words, bounds, shingle_words)]
             sizes = np.array([len(s) for s in sets], np.int64)
             tokens = np.concatenate(sets)
             weight = np.zeros(len(tokens), np.uint64)
@@ -103,10 +112,10 @@ def _prefixes(docs: DataFrame, shingle_words: int, percent: int, orders: int) ->
                 offsets = np.concatenate(([0], np.cumsum([len(f) for f in first]))).astype(np.int32)
                 columns.append(pa.ListArray.from_arrays(offsets, np.concatenate(first).view(np.int64)))
             keys = pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), keys, *columns],
-                                             ["id", "n", "key", *(f"prefix{r}" for r in range(orders))])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), keys, pa.array(map(_parity, sets), pa.binary()), *columns],
+                                             ["id", "n", "key", "parity", *(f"prefix{r}" for r in range(orders))])
 
-    schema = (f"id {docs.schema['id'].dataType.simpleString()}, n long, key long, "
+    schema = (f"id {docs.schema['id'].dataType.simpleString()}, n long, key long, parity binary, "
               + ", ".join(f"prefix{r} array<long>" for r in range(orders)))
     return docs.select("id", "text").mapInArrow(sketch, schema)
 
@@ -116,7 +125,7 @@ def _shared(sketches: DataFrame, order: int) -> DataFrame:
     tokens = sketches.where("n > 0").select("key", F.explode(f"prefix{order}").alias("token"))
     groups = saved(tokens.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"))
                    .where("low < high"), "token-groups")
-    return saved(tokens.join(broadcast_if_small(groups), "token").distinct(), "shared-tokens")
+    return saved(tokens.join(broadcast_if_small(groups, TOKEN_GROUPS), "token").distinct(), "shared-tokens")
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -128,15 +137,14 @@ def _similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame, shingle_word
         hasher = WordHasher(WHITE_SPACE)
         for batch in _blocks(batches):
             words, bounds = hasher.words(_texts(batch.column(0)))
-            sets = [np.unique(s) for s in shingle_sets(words, bounds, shingle_words)]
+            sets = [distinct(s) for s in shingle_sets(words, bounds, shingle_words)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
                  pa.array([s.tobytes() for s in sets], pa.binary())], ["key", "tokens"])
 
     texts = docs.join(broadcast_if_small(members.select(F.col("id").alias("of"))),
                       F.col("id").eqNullSafe(F.col("of")), "left_semi").select("text")
-    sets = saved(texts.mapInArrow(whole, "key long, tokens binary").join(broadcast_if_small(wanted), "key", "left_semi")
-                 .dropDuplicates(["key"]), "sets")
+    sets = saved(texts.mapInArrow(whole, "key long, tokens binary").join(broadcast_if_small(wanted), "key", "left_semi"), "sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +159,44 @@ def _similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame, shingle_word
 
     return (pairs.join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("x")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+            .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").distinct())
+
+
+def _across_parts(apart: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of classes that share a token but no part and may be similar by their parities.
+
+    Members of a token are dealt into groups of about GROUP_ROWS and every two groups meet in one
+    task, so no task holds all members of a common token.
+    """
+    split = apart.groupBy("token").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("groups"))
+    units = apart.count() // GROUP_ROWS + 1  # tokens with few members share a task's call
+    own = F.pmod(F.xxhash64("key"), F.col("groups")).cast("int")
+    members = (apart.join(broadcast_if_small(saved(split, "token-sizes")), "token")
+               .join(classes.select("key", "n", "parity"), "key").withColumn("own", own)
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+               .select(F.when(F.col("groups") == 1, F.pmod("token", F.lit(units))).otherwise(F.col("token")).alias("unit"),
+                       F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                       "token", "own", "key", "part", "n", "parity"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("token")
+        i, j, token, own, key, part, n = (table[c].to_numpy() for c in ("i", "j", "token", "own", "key", "part", "n"))
+        bits = np.frombuffer(b"".join(table["parity"].to_pylist()), np.uint64).reshape(len(key), -1)
+        found_a, found_b = [key[:0]], [key[:0]]
+        starts = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1])))
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(token)]):
+            left, right = (start + np.flatnonzero(own[start:end] == side[start:end]) for side in (i, j))
+            step = max(1, (1 << 16) // max(1, len(right)))
+            for x in (left[at:at + step, None] for at in range(0, len(left), step)):
+                # At the threshold, sets differ in this share of their sizes' sum.
+                differ = np.bitwise_count(bits[x] ^ bits[right]).sum(axis=2, dtype=np.int64)
+                near = (part[x] != part[right]) & ((100 + percent) * differ <= (100 - percent) * (n[x] + n[right]))
+                at_left, at_right = np.nonzero(near)
+                found_a.append(key[x[at_left, 0]])
+                found_b.append(key[right[at_right]])
+        return pa.table({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
+
+    return members.groupBy("unit", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -166,8 +211,14 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sketches = saved(_prefixes(docs, shingle_words, percent, orders), "prefixes")
-    classes = saved(sketches.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n")), "classes")
-    shared = [_shared(sketches, r) for r in range(orders)]
+    classes = saved(sketches.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"),
+                                                                F.first("parity").alias("parity")), "classes")
+    # Each order only looks at the classes that met another one under the orders before.
+    shared, meeting = [], sketches
+    for order in range(orders):
+        shared.append(_shared(meeting, order))
+        met = saved(shared[-1].select("key").distinct(), "met")
+        meeting = sketches.join(broadcast_if_small(met), "key", "left_semi")
 
     def candidates(pairs: DataFrame) -> DataFrame:
         """Pairs that also fit in size and meet in the prefixes of all other orders."""
@@ -191,12 +242,7 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
                    .select("key", "token", F.coalesce("root", "key").alias("part")), "placed")
     split = placed.groupBy("token").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("token")
     apart = saved(placed.join(split, "token", "left_semi"), "apart")
-    token_parts = apart.select("token", "part").distinct()
-    meeting = (token_parts.withColumnRenamed("part", "part_a").join(token_parts.withColumnRenamed("part", "part_b"), "token")
-               .where("part_a < part_b"))
-    rest = (meeting.join(apart.select("token", F.col("part").alias("part_a"), F.col("key").alias("a")), ["token", "part_a"])
-            .join(apart.select("token", F.col("part").alias("part_b"), F.col("key").alias("b")), ["token", "part_b"])
-            .select("a", "b"))
+    rest = _across_parts(apart, classes, percent)
     rest = saved(candidates(rest).join(tested, ["a", "b"], "left_anti"), "candidates")
     more = saved(_similar(rest, docs, classes, shingle_words, percent), "links")
     if more.limit(1).count():

@@ -14,7 +14,7 @@ import numpy as np
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
-BLOCK = 1 << 18
+BLOCK = 1 << 17
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -119,6 +119,14 @@ def runs(words: np.ndarray, length: int) -> np.ndarray:
     return mix(total, length)
 
 
+def distinct(tokens: np.ndarray) -> np.ndarray:
+    """Sorted tokens without repeats."""
+    ordered = np.sort(tokens)
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return ordered[new]
+
+
 def shingle_sets(words: np.ndarray, bounds: np.ndarray, length: int) -> Iterable[np.ndarray]:
     """The shingles of each text, repeats included; a text of fewer words is one shingle."""
     every = runs(words, length)
