@@ -36,11 +36,27 @@ def _number_in_buckets(df: DataFrame, bucket: Column, order: list[Column],
                             F.coalesce(F.sum("__n").over(w_off), F.lit(0)).alias("__offset"))
     w_in = Window.partitionBy(*groups, "__bucket").orderBy(*order)
     numbered = tagged.withColumn("__rn", F.row_number().over(w_in))
-    return (numbered.join(F.broadcast(offsets), [*groups, "__bucket"])
+    return (_with_offsets(numbered, offsets, groups)
             .withColumn(out, (F.col("__offset") + F.col("__rn") - 1).cast("long"))
             .drop("__bucket", "__rn", "__offset"))
 
 
+def _with_offsets(df: DataFrame, offsets: DataFrame, groups: list[str]) -> DataFrame:
+    """Join the bucket summary; rows whose group is NULL belong to the NULL group."""
+    keys = [*groups, "__bucket"]
+    other = offsets.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
+                           *[c for c in offsets.columns if c not in keys])
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"__k{i}"))
+    return df.join(F.broadcast(other), same).drop(*[f"__k{i}" for i in range(len(keys))])
+
+
+def _splits(edges: list) -> list[float]:
+    """Bucket edges for a Bucketizer, which needs one inner edge even for a table without rows."""
+    return [-math.inf, *(sorted({float(e) for e in edges if e is not None}) or [0.0]), math.inf]
+
+
 def hash_positions(df: DataFrame, hash_col: str, tiebreak: str, groups: list[str] | None = None,
                    out: str = "position", n_rows: int | None = None) -> DataFrame:
     """0-based position of each row ordered by a uniform 60-bit hash column, per group.
@@ -67,8 +83,7 @@ def ordered_positions(df: DataFrame, order_col: str, tiebreak: str | None = None
     n_buckets = 2 ** _bucket_bits(n)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     edges = df.approxQuantile(order_col, probs, 1.0 / (4 * n_buckets)) if n else []
-    splits = sorted({float(e) for e in edges if e is not None})
-    splits = [-math.inf, *splits, math.inf]
+    splits = _splits(edges)
     keyed = df.withColumn("__okey", F.col(order_col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="__okey", outputCol="__b",
                           handleInvalid="keep").transform(keyed)
@@ -107,7 +122,7 @@ def running_sums(df: DataFrame, order_col: str, value_cols: list[str],
     n_buckets = 2 ** _bucket_bits(n)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     edges = df.approxQuantile(order_col, probs, 1.0 / (4 * n_buckets)) if n else []
-    splits = [-math.inf, *sorted({float(e) for e in edges if e is not None}), math.inf]
+    splits = _splits(edges)
     keyed = df.withColumn("__okey", F.col(order_col).cast("double"))
     b = Bucketizer(splits=splits, inputCol="__okey", outputCol="__bucket",
                    handleInvalid="keep").transform(keyed).drop("__okey")
@@ -121,6 +136,6 @@ def running_sums(df: DataFrame, order_col: str, value_cols: list[str],
         Window.unboundedPreceding, -1)
     inner = b.select("*", *[F.coalesce(F.sum(c).over(w_in), F.lit(0)).alias(f"__i_{c}")
                             for c in value_cols])
-    joined = inner.join(F.broadcast(offsets), [*groups, "__bucket"])
+    joined = _with_offsets(inner, offsets, groups)
     return joined.select(*df.columns, *[(F.col(f"__o_{c}") + F.col(f"__i_{c}"))
                                         .alias(f"before_{c}") for c in value_cols])

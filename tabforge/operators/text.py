@@ -244,7 +244,7 @@ def learn_wordpiece(word_counts: DataFrame, vocab_size: int = 10_000, alphabet_s
     ``min_frequency`` times as the corresponding part of a word.
     """
     work_dir(word_counts.sparkSession)
-    chars = (word_counts.select(F.explode(F.split("word", "")).alias("c"), "n")
+    chars = (word_counts.select(F.explode(F.array_distinct(F.split("word", ""))).alias("c"), "n")
              .where(F.col("c") != "").groupBy("c").agg(F.sum("n").alias("f"))
              .where(F.col("f") >= min_frequency)
              .orderBy(F.col("f").desc(), F.col("c")).limit(alphabet_size).collect())

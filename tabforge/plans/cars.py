@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.linalg import elastic_net, linear_predict, moments, ridge
 from ..operators import clean, encode, metrics, profile, split
 from ..operators.fitted import FittedTransform
-from ..session import output_path
+from ..session import fresh_path
 from ..sources.tables import read_table
 
 TEXT = ["brand", "model", "fuel_type", "engine", "transmission", "ext_col", "int_col",
@@ -87,7 +87,7 @@ def fit_frequency(train: DataFrame, columns: list[str], base: str) -> FittedTran
 
 def encode_frequency(spark: SparkSession, root: str) -> DataFrame:
     df = filled(_cars(spark, root))
-    model = fit_frequency(_priced(df), TEXT, output_path(spark, "cars", "frequency"))
+    model = fit_frequency(_priced(df), TEXT, fresh_path(spark, "cars", "frequency"))
     return model.transform(df).select("id", *TEXT)
 
 
@@ -105,7 +105,7 @@ def fit_vehicle_prep(train_raw: DataFrame, base: str) -> FittedTransform:
 
 def vehicle_prep(spark: SparkSession, root: str) -> DataFrame:
     df = _cars(spark, root)
-    prep = fit_vehicle_prep(_priced(df), output_path(spark, "cars", "log_counts"))
+    prep = fit_vehicle_prep(_priced(df), fresh_path(spark, "cars", "log_counts"))
     return prep.transform(df).select("id", "brand", "model", "model_year", "milage",
                                      "fuel_type", "accident", "clean_title", "brand_log_count",
                                      "model_log_count", "price")
@@ -183,7 +183,7 @@ def _prepared_split(spark, root):
     parts = split.random_split(df.select("id"), "id", 0.2, SEED)
     data = df.join(parts, "id")
     train_raw = data.where(F.col("split") == "train")
-    prep = fit_vehicle_prep(train_raw, output_path(spark, "cars", "holdout_log_counts"))
+    prep = fit_vehicle_prep(train_raw, fresh_path(spark, "cars", "holdout_log_counts"))
     data = prep.transform(data)
     train = data.where(F.col("split") == "train")
     scaler = encode.fit_standard(train, PREP_FEATURES)
@@ -295,18 +295,18 @@ def vehicle_pricing(spark: SparkSession, root: str) -> DataFrame:
     """Pick the regressor with the lowest cross-validated rmsle, refit it on all priced listings
     and price every unpriced car (never negative); export and leaderboard are written."""
     board = compare_models(spark, root).cache()
-    board.write.mode("overwrite").parquet(output_path(spark, "cars", "leaderboard"))
+    board.write.mode("overwrite").parquet(fresh_path(spark, "cars", "leaderboard"))
     best = board.where(F.col("metric") == "rmsle").orderBy("validation", "model").first()["model"]
     df = _cars(spark, root)
     priced = _priced(df)
-    prep = fit_vehicle_prep(priced, output_path(spark, "cars", "final_log_counts"))
+    prep = fit_vehicle_prep(priced, fresh_path(spark, "cars", "final_log_counts"))
     data = prep.transform(df)
     scaler = encode.fit_standard(data.where(F.col("price").isNotNull()), PREP_FEATURES)
     data = scaler.transform(data).cache()
     predict = _fitter(best)(data.where(F.col("price").isNotNull()))
     out = predict(data.where(F.col("price").isNull())).select(
         "id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("price"))
-    out.write.mode("overwrite").option("header", True).csv(output_path(spark, "cars", "export"))
+    out.write.mode("overwrite").option("header", True).csv(fresh_path(spark, "cars", "export"))
     return out
 
 

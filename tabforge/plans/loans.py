@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import safe_div
 from ..operators import clean, encode, profile, schema, split
-from ..session import data_tag, output_path
+from ..session import data_tag, fresh_path, output_path
 from ..sources.tables import SCHEMAS, read_table, table_path
 
 NUMERIC = ["person_age", "person_income", "person_emp_length", "loan_amnt", "loan_int_rate",
@@ -45,7 +45,7 @@ def ingest_loan_sources(spark: SparkSession, root: str) -> DataFrame:
     unified = schema.union_tagged([("current", cur), ("history", old)])
     cols = ["source", "id", *[f.name for f in SCHEMAS["credit_history"].fields]]
     unified = unified.select(*cols)
-    path = output_path(spark, "loans", "applications")
+    path = fresh_path(spark, "loans", "applications")
     unified.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -68,7 +68,7 @@ def downcast(spark: SparkSession, root: str) -> DataFrame:
     df = _apps(spark, root)
     plan = schema.narrowing_plan(df)
     schema.apply_narrowing(df, plan).write.mode("overwrite").parquet(
-        output_path(spark, "loans", "narrowed"))
+        fresh_path(spark, "loans", "narrowed"))
     return spark.createDataFrame(
         [(c, a, b, a != b) for c, a, b in plan],
         "column string, from_type string, to_type string, narrowed boolean")
@@ -90,7 +90,7 @@ def encode_ordinal(spark: SparkSession, root: str) -> DataFrame:
     apps = _apps(spark, root)
     model, values = encode.fit_ordinal(apps.where(F.col(LABEL).isNotNull()), "loan_grade")
     model.transform(apps).write.mode("overwrite").parquet(
-        output_path(spark, "loans", "grade_coded"))
+        fresh_path(spark, "loans", "grade_coded"))
     return spark.createDataFrame([(v, i) for i, v in enumerate(values)],
                                  "loan_grade string, code int")
 
@@ -114,7 +114,7 @@ def encode_columns(spark: SparkSession, root: str) -> DataFrame:
     """Encode every application with encoders fitted on labelled rows; encoders are saved."""
     apps = _apps(spark, root)
     model = fit_column_encoder(apps.where(F.col(LABEL).isNotNull()))
-    model.write().overwrite().save(output_path(spark, "loans", "column_encoder"))
+    model.write().overwrite().save(fresh_path(spark, "loans", "column_encoder"))
     return model.transform(apps)
 
 
@@ -140,7 +140,7 @@ def iqr_filter(spark: SparkSession, root: str) -> DataFrame:
     kept, fences = _iqr(spark, root)
     spark.createDataFrame(fences, "column string, q1 double, q3 double, low double, "
                                   "high double, width double") \
-        .write.mode("overwrite").parquet(output_path(spark, "loans", "iqr_fences"))
+        .write.mode("overwrite").parquet(fresh_path(spark, "loans", "iqr_fences"))
     return kept.select("id", LABEL)
 
 
@@ -193,7 +193,7 @@ def cross_by_target(spark: SparkSession, root: str, min_sum: int = 5) -> DataFra
     indicators = [((F.col(r["col_a"]) == r["value_a"]) & (F.col(r["col_b"]) == r["value_b"]))
                   .cast("int").alias(r["feature"]) for r in picks]
     kept.select("*", *[F.coalesce(i, F.lit(0)) for i in indicators]) \
-        .write.mode("overwrite").parquet(output_path(spark, "loans", "crossed_training"))
+        .write.mode("overwrite").parquet(fresh_path(spark, "loans", "crossed_training"))
     return chosen
 
 
@@ -242,7 +242,7 @@ def impute_iterative(spark: SparkSession, root: str, max_rounds: int = 1500) ->
     df = _both_labelled(spark, root).select("source", "id", *NUMERIC, LABEL)
     preds = {c: [o for o in NUMERIC if o != c] for c in NUMERIC}
     out, model, _ = chained_impute(df, NUMERIC, preds, ridge_solver(1.0), max_rounds, tol=0.1)
-    model.write().overwrite().save(output_path(spark, "loans", "iterative_imputer"))
+    model.write().overwrite().save(fresh_path(spark, "loans", "iterative_imputer"))
     return out.select("source", "id", *NUMERIC, LABEL)
 
 
@@ -283,9 +283,9 @@ def credit_test_prep(spark: SparkSession, root: str) -> DataFrame:
     """Preparation fitted on labelled rows, saved, and applied to the unlabelled rows."""
     apps = _apps(spark, root)
     prep = fit_test_prep(apps.where(F.col(LABEL).isNotNull()))
-    prep.write().overwrite().save(output_path(spark, "loans", "test_prep"))
+    prep.write().overwrite().save(fresh_path(spark, "loans", "test_prep"))
     out = prep.transform(apps.where(F.col(LABEL).isNull()))
-    out.write.mode("overwrite").parquet(output_path(spark, "loans", "prepared_unlabelled"))
+    out.write.mode("overwrite").parquet(fresh_path(spark, "loans", "prepared_unlabelled"))
     return out
 
 
@@ -432,7 +432,7 @@ def batch_score(spark: SparkSession, root: str) -> DataFrame:
     model = load_scoring_model(spark, root)
     scored = _score_with_label(model, _apps(spark, root)).select(
         "id", "probability", (F.col("probability") >= 0.5).cast("int").alias("label"))
-    scored.write.mode("overwrite").parquet(output_path(spark, "loans", "scored"))
+    scored.write.mode("overwrite").parquet(fresh_path(spark, "loans", "scored"))
     return scored
 
 
@@ -469,7 +469,7 @@ def credit_prep(spark: SparkSession, root: str) -> DataFrame:
     balanced = resample.adasyn(filled, "row_key", features, LABEL, k=5, seed=SEED)
     plan = schema.narrowing_plan(balanced.drop("id", "parent_id", "neighbor_id", "u"))
     out = schema.apply_narrowing(balanced, plan)
-    base = output_path(spark, "loans", "training")
+    base = fresh_path(spark, "loans", "training")
     out.write.mode("overwrite").parquet(f"{base}/parquet")
     out.drop("id").write.mode("overwrite").option("header", True).csv(f"{base}/csv")
     return spark.read.parquet(f"{base}/parquet")

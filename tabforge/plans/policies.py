@@ -23,7 +23,7 @@ from ..functions.linalg import components_for, moments, principal_axes, ridge
 from ..operators import clean, encode, metrics, profile, select, split
 from ..operators.fitted import FittedTransform
 from ..operators.neighbors import local_outlier_factor
-from ..session import data_tag, output_path
+from ..session import data_tag, fresh_path, output_path
 from ..sources.stores import TrialLog
 from ..sources.tables import SCHEMAS, read_table
 
@@ -51,7 +51,7 @@ def _priced(df: DataFrame) -> DataFrame:
 
 def ingest_policies(spark: SparkSession, root: str) -> DataFrame:
     """Checked read with the declared schema (NaN to NULL) written as a typed table."""
-    path = output_path(spark, "policies", "typed")
+    path = fresh_path(spark, "policies", "typed")
     _policies(spark, root).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -85,7 +85,7 @@ def cast_discrete(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
     cast = [c for c in NUMERIC if counts[c] <= limit]
     filled.select(*[F.col(c).cast("long").alias(c) if c in cast else F.col(c)
                     for c in filled.columns]).write.mode("overwrite").parquet(
-        output_path(spark, "policies", "discrete"))
+        fresh_path(spark, "policies", "discrete"))
     return spark.createDataFrame([(c, counts[c], c in cast) for c in NUMERIC],
                                  "feature string, n_distinct bigint, cast boolean")
 
@@ -159,7 +159,7 @@ def lof_filter(spark: SparkSession, root: str) -> DataFrame:
     scores = local_outlier_factor(priced, "id", NUMERIC, LOF_NEIGHBOURS).select(
         "id", "lof", (F.col("lof") <= LOF_CUTOFF).alias("inlier")).cache()
     priced.join(scores.where("inlier").select("id"), "id", "left_semi").write.mode(
-        "overwrite").parquet(output_path(spark, "policies", "inliers"))
+        "overwrite").parquet(fresh_path(spark, "policies", "inliers"))
     return scores
 
 
@@ -441,7 +441,7 @@ def premium_prep(spark: SparkSession, root: str) -> DataFrame:
     ranked = select.ranked_features(spark, train, names, TARGET)
     chosen = [f for f, c in ranked if c is not None and abs(c) >= 0.01]
     scoring = prep.transform(df.where(F.col(TARGET).isNull()))
-    base = output_path(spark, "policies", "prepared")
+    base = fresh_path(spark, "policies", "prepared")
     scoring.select("id", *chosen).write.mode("overwrite").parquet(f"{base}/scoring")
     out = train.select("id", *chosen, TARGET)
     out.write.mode("overwrite").parquet(f"{base}/training")

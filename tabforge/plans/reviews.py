@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators import metrics, split, text
 from ..operators.models import positive_probability
-from ..session import data_tag, output_path
+from ..session import data_tag, fresh_path, output_path
 from ..sources.stores import cached_dataset, exists
 from ..sources.tables import read_table
 
@@ -245,11 +245,11 @@ def text_classifier(spark: SparkSession, root: str) -> DataFrame:
         r = metrics.rates(metrics.confusion(s, "label", "pred"))
         report.append((part, r["accuracy"], metrics.roc_auc(s, "label", "probability")))
     spark.createDataFrame(report, "part string, accuracy double, roc_auc double") \
-        .write.mode("overwrite").parquet(output_path(spark, "reviews", "classifier_report"))
+        .write.mode("overwrite").parquet(fresh_path(spark, "reviews", "classifier_report"))
     history = model.stages[-1].summary.objectiveHistory
     spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(history)],
                           "iteration int, train_loss double") \
-        .write.mode("overwrite").parquet(output_path(spark, "reviews", "classifier_history"))
+        .write.mode("overwrite").parquet(fresh_path(spark, "reviews", "classifier_history"))
     return scored.where(F.col("split") == "test").select("review_id", "label", "probability")
 
 
@@ -279,7 +279,7 @@ def review_sentiment(spark: SparkSession, root: str) -> DataFrame:
     128 ids each) and score every unlabelled review; a submission file is written."""
     df = _tokens(_reviews(spark, root)).cache()
     train = df.where(F.col("label").isNotNull())
-    base = output_path(spark, "reviews", "sentiment")
+    base = fresh_path(spark, "reviews", "sentiment")
     vocab = learned_vocab(spark, train, f"{base}", force=True)
     enc = text.wordpiece_encoder(spark, vocab)
     coded = df.select("review_id", "label", enc(F.col("tokens")).alias("full"))

@@ -21,7 +21,7 @@ from ..functions.linalg import moments, pearson
 from ..operators import metrics, profile, split
 from ..operators.fitted import FittedTransform
 from ..operators.impute import bayes_solver, chained_impute
-from ..session import data_tag, output_path
+from ..session import data_tag, fresh_path, output_path
 from ..sources.tables import read_table
 
 AMOUNTS = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
@@ -112,7 +112,7 @@ def collinear_pairs(spark: SparkSession, root: str, threshold: float = 0.8) -> D
             if r is not None and abs(r) > threshold:
                 rows.append((a, b, r, a))
     dropped = sorted({r[3] for r in rows})
-    df.drop(*dropped).write.mode("overwrite").parquet(output_path(spark, "transfers", "reduced"))
+    df.drop(*dropped).write.mode("overwrite").parquet(fresh_path(spark, "transfers", "reduced"))
     return spark.createDataFrame(rows, "col_a string, col_b string, corr double, dropped string")
 
 
@@ -128,7 +128,10 @@ def vif(spark: SparkSession, root: str) -> DataFrame:
     import numpy as np
     feats_df, feats = _vif_features(deliveries(spark, root))
     m = moments(feats_df, feats)
-    g = m.gram
+    # Balances and 0/1 columns differ by many orders of magnitude: solve on a unit diagonal.
+    size = np.sqrt(np.diag(m.gram))
+    size[size == 0] = 1.0
+    g = m.gram / np.outer(size, size)
     rows = []
     for j, name in enumerate(feats):
         others = [k for k in range(len(feats)) if k != j]
@@ -182,9 +185,9 @@ def fraud_prep(spark: SparkSession, root: str) -> DataFrame:
     df = deliveries(spark, root)
     _, imputer = fit_zero_imputer(df)
     prep = prep_transform(imputer)
-    prep.write().overwrite().save(output_path(spark, "transfers", "prep_model"))
+    prep.write().overwrite().save(fresh_path(spark, "transfers", "prep_model"))
     out = prep.transform(df)
-    path = output_path(spark, "transfers", "prepared")
+    path = fresh_path(spark, "transfers", "prepared")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -237,7 +240,7 @@ def fraud_screening(spark: SparkSession, root: str) -> DataFrame:
               ("recall", r["recall"]), ("precision", r["precision"]),
               ("roc_auc", metrics.roc_auc(scored, "isFraud", "probability"))]
     spark.createDataFrame(report, "metric string, value double").write.mode("overwrite") \
-        .parquet(output_path(spark, "transfers", "screening_report"))
+        .parquet(fresh_path(spark, "transfers", "screening_report"))
     return scored
 
 

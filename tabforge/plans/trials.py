@@ -102,7 +102,8 @@ def top_trial_summary(spark: SparkSession, root: str, share: float = 0.1) -> Dat
     df = _single(_trials(spark, root))
     sizes = df.groupBy("study_name").agg(
         F.greatest(F.floor(F.count(F.lit(1)) * share), F.lit(1)).cast("int").alias("__m"))
-    done = df.where(F.col("state") == "COMPLETE").withColumn("__v", _oriented())
+    done = df.where((F.col("state") == "COMPLETE") & F.col("value").isNotNull()).withColumn(
+        "__v", _oriented())
     w = Window.partitionBy("study_name").orderBy("__v", "number")
     top = done.withColumn("__rank", F.row_number().over(w)).join(sizes, "study_name") \
         .where(F.col("__rank") <= F.col("__m"))
@@ -177,7 +178,8 @@ def param_importance(spark: SparkSession, root: str, bins: int = 10) -> DataFram
     Groups are category values for the booster, else equal-width bins (log scale for the
     learning rate), last bin closed.
     """
-    df = _single(_trials(spark, root)).where(F.col("state") == "COMPLETE")
+    df = _single(_trials(spark, root)).where((F.col("state") == "COMPLETE") &
+                                             F.col("value").isNotNull())
     cells = [F.struct(F.lit("params_booster").alias("param"), F.col("params_booster")
                       .alias("g"), F.lit(None).cast("double").alias("x"))]
     for p in NUMERIC_PARAMS:

@@ -9,7 +9,6 @@ rebuilt.
 
 from __future__ import annotations
 
-import os
 import threading
 import uuid
 from collections.abc import Callable
@@ -33,10 +32,10 @@ class TrialLog:
                     .mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        except Exception:
+        """All rows logged so far; none if nothing was. A damaged log raises an error."""
+        if not exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -71,7 +70,3 @@ def cached_dataset(spark: SparkSession, location: str, build: Callable[[], DataF
     spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite") \
         .text(pointer)
     return spark.read.parquet(target), True
-
-
-def local_name(path: str) -> str:
-    return os.path.basename(path.rstrip("/"))

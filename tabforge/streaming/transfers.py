@@ -1,17 +1,17 @@
 """Exactly-once streaming over transfer deliveries.
 
 Transfers arrive as Parquet files in a landing folder (or a single file). Redelivered copies
-share ``txn_id`` and arrive within the same second, so de-duplication keeps per-key state only
-for a bounded arrival-time horizon (``dropDuplicatesWithinWatermark`` on ``ingested_at``); rows
-whose event hour ``step`` is far behind their arrival are not late for that watermark and are
-kept. Every query has a checkpoint folder, so a stopped and restarted job resumes where it left
-off, and sinks are either Spark's transactional file sink or per-batch writes that are
-idempotent on replay.
+share ``txn_id`` and ``ingested_at``. Every batch keeps the first copy of each delivery that no
+earlier batch had, however late its file lands: ids already taken are looked up in a table kept
+beside the checkpoint, of which only the arrival dates found in the batch are read. All writes go
+to a folder named by the batch id and replace it on replay, so a stopped and restarted job counts
+every delivery once.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 
 from ..ml_vectors import first_probability
 from ..session import output_path
-from ..sources.stores import hadoop_fs
+from ..sources.stores import exists, hadoop_fs
 from ..sources.tables import SCHEMAS, table_path
 
-DEDUP_HORIZON = "10 minutes"
-
 
 def transfer_stream(spark: SparkSession, source: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,9 +40,20 @@ def transfer_stream(spark: SparkSession, source: str,
     return reader.parquet(source)
 
 
-def deduplicated(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """One row per txn_id; state for a key is kept ``horizon`` past its arrival time."""
-    return stream.withWatermark("ingested_at", horizon).dropDuplicatesWithinWatermark(["txn_id"])
+def new_deliveries(batch: DataFrame, batch_id: int, taken: str) -> DataFrame:
+    """Rows of ``batch`` with a txn_id that no other batch in the table ``taken`` has, one each; their
+    ids are added to that table. Rows without a txn_id count as one delivery per batch."""
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(["txn_id"]).withColumn("arrived", F.to_date("ingested_at"))
+    if exists(spark, taken):
+        dates = [r[0] for r in batch.select(F.to_date("ingested_at")).distinct().collect()]
+        known = (spark.read.schema("txn_id long, batch_id long, arrived date").parquet(taken)
+                 .where((F.col("batch_id") != batch_id) &
+                        (F.col("arrived").isin([d for d in dates if d]) | F.col("arrived").isNull())))
+        fresh = fresh.join(known.select("txn_id"), "txn_id", "left_anti")
+    (fresh.select("txn_id", "arrived").write.mode("overwrite").partitionBy("arrived")
+     .parquet(f"{taken}/batch_id={batch_id}"))
+    return fresh.select(*batch.columns)
 
 
 def _location(spark: SparkSession, name: str, source: str) -> str:
@@ -58,12 +67,20 @@ def _run(writer, available_now: bool = True):
     return q
 
 
+def _write_new(stream: DataFrame, target: str, checkpoint: str,
+               shape: Callable[[DataFrame], DataFrame]) -> None:
+    """Write ``shape`` of every batch's new deliveries to the batch's own folder under ``target``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_deliveries(batch, batch_id, f"{checkpoint}/deliveries")
+        shape(fresh).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+
+
 def run_dedup(spark: SparkSession, source: str, target: str, checkpoint: str,
               max_files_per_trigger: int | None = None) -> None:
-    """Append de-duplicated transfers to a Parquet table with the transactional file sink."""
-    s = deduplicated(transfer_stream(spark, source, max_files_per_trigger))
-    _run(s.writeStream.format("parquet").option("path", target)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
+    """Append de-duplicated transfers to a Parquet table."""
+    _write_new(transfer_stream(spark, source, max_files_per_trigger), target, checkpoint,
+               lambda fresh: fresh)
 
 
 def transaction_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +88,7 @@ def transaction_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     source = table_path(root, "transactions")
     base = _location(spark, "dedup", source)
     run_dedup(spark, source, f"{base}/table", f"{base}/checkpoint")
-    return spark.read.schema(SCHEMAS["transactions"]).parquet(f"{base}/table")
+    return spark.read.schema(SCHEMAS["transactions"]).parquet(f"{base}/table").drop("batch_id")
 
 
 def hourly_counts(batch: DataFrame) -> DataFrame:
@@ -83,15 +100,10 @@ def hourly_counts(batch: DataFrame) -> DataFrame:
 
 def run_hourly(spark: SparkSession, source: str, deltas: str, checkpoint: str,
                max_files_per_trigger: int | None = None) -> None:
-    """Per micro-batch totals by (step, type), written to a folder named by the batch id.
-
-    Replaying a batch after a failure overwrites the same folder, so totals are counted once;
-    late rows simply add to their own event hour in whichever batch they arrive.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        hourly_counts(batch).write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}")
-    s = deduplicated(transfer_stream(spark, source, max_files_per_trigger))
-    _run(s.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    """Totals of each micro-batch by (step, type); late rows add to their own event hour in
+    whichever batch they arrive."""
+    _write_new(transfer_stream(spark, source, max_files_per_trigger), deltas, checkpoint,
+               hourly_counts)
 
 
 def hourly_totals(spark: SparkSession, deltas: str) -> DataFrame:
@@ -113,13 +125,11 @@ def hourly_transfer_stream(spark: SparkSession, root: str) -> DataFrame:
 def run_scoring(spark: SparkSession, model: PipelineModel, source: str, target: str,
                 checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Score each new delivery with a loaded model and append (txn_id, probability, prediction)."""
-    s = deduplicated(transfer_stream(spark, source, max_files_per_trigger))
-    scored = model.transform(s)
-    prob = first_probability("probability")
-    out = scored.select("txn_id", prob.alias("probability"),
-                        (prob >= 0.5).cast("int").alias("prediction"))
-    _run(out.writeStream.format("parquet").option("path", target)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
+    def scores(fresh: DataFrame) -> DataFrame:
+        prob = first_probability("probability")
+        return model.transform(fresh).select("txn_id", prob.alias("probability"),
+                                             (prob >= 0.5).cast("int").alias("prediction"))
+    _write_new(transfer_stream(spark, source, max_files_per_trigger), target, checkpoint, scores)
 
 
 def stream_fraud_scoring(spark: SparkSession, root: str) -> DataFrame:
@@ -128,4 +138,4 @@ def stream_fraud_scoring(spark: SparkSession, root: str) -> DataFrame:
     source = table_path(root, "transactions")
     base = _location(spark, "scoring", source)
     run_scoring(spark, model, source, f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    return spark.read.parquet(f"{base}/table").drop("batch_id")

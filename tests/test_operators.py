@@ -225,3 +225,32 @@ def test_fast_normalisation_matches_per_character_version():
                "Ａｂｃ — “quoted” ½ ﬁ\r\nend", "x�y <br /><br />z"]
     for s in samples:
         assert text.normalize_tokens(s) == text._normalize_tokens_by_char(s)
+
+
+def test_positions_keep_rows_without_a_group(spark):
+    from tabforge.functions.ranking import ordered_positions
+    rows = [(i, None if i % 4 == 0 else i % 2) for i in range(100)]
+    df = spark.createDataFrame(rows, "id long, label int")
+    got = ordered_positions(df, "id", groups=["label"]).collect()
+    assert len(got) == 100
+    assert sorted(r.position for r in got if r.label is None) == list(range(25))
+
+
+def test_auc_of_an_empty_table_is_null(spark):
+    from tabforge.operators.metrics import roc_auc
+    assert roc_auc(spark.createDataFrame([], "y int, s double"), "y", "s") is None
+
+
+def test_correlation_of_tiny_values(spark):
+    from tabforge.operators.select import pairwise_corr
+    df = spark.createDataFrame([(i * 1e-9, float(-i)) for i in range(20)], "a double, b double")
+    assert abs(pairwise_corr(df, [("a", "b")])[("a", "b")] + 1) < 1e-9
+
+
+def test_tidy_names_refuse_collisions(spark):
+    import pytest
+    from tabforge.plans.inspection import with_tidy_names
+    df = spark.createDataFrame([(1, 2)], "`First Name` int, B int")
+    assert with_tidy_names(df).columns == ["first_name", "b"]
+    with pytest.raises(ValueError, match="First Name"):
+        with_tidy_names(spark.createDataFrame([(1, 2)], "`First Name` int, first_name int"))

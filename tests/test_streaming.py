@@ -64,3 +64,20 @@ def test_dedup_and_hourly_survive_restarts(spark, tmp_path):
     assert sum(totals.values()) == 90
     assert totals[(1, "CASH_OUT")] == 15 and totals[(1, "PAYMENT")] == 15
     assert totals[(2, "CASH_OUT")] == 15 and totals[(3, "PAYMENT")] == 15
+
+
+def test_files_landing_in_reverse_order_lose_nothing(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    table, ck = str(tmp_path / "table"), str(tmp_path / "ck")
+    deltas, ck2 = str(tmp_path / "deltas"), str(tmp_path / "ck2")
+    # Made-up deliveries: the newer file lands first, the older one after a restart, and a third
+    # repeats some of both.
+    for name, rows in (("new", _rows(30, 30, 9)), ("old", _rows(0, 30, 1)),
+                       ("again", _rows(0, 30, 1)[:10] + _rows(30, 30, 9)[:10])):
+        _write(landing, f"{name}.parquet", rows)
+        streams.run_dedup(spark, str(landing), table, ck)
+        streams.run_hourly(spark, str(landing), deltas, ck2)
+    ids = [r.txn_id for r in spark.read.parquet(table).select("txn_id").collect()]
+    assert sorted(ids) == list(range(60))
+    assert sum(r.n_transfers for r in streams.hourly_totals(spark, deltas).collect()) == 60
