@@ -162,8 +162,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame, shingle_word
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").distinct())
 
 
-def _across_parts(apart: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of classes that share a token but no part and may be similar by their parities.
+def _across_parts(apart: DataFrame, classes: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs (a, b) of classes that share a token but no part and may be similar by their parities; with
+    ``nearest``, only the likeliest partner of each class for each token.
 
     Members of a token are dealt into groups of about GROUP_ROWS and every two groups meet in one
     task, so no task holds all members of a common token.
@@ -191,6 +192,9 @@ def _across_parts(apart: DataFrame, classes: DataFrame, percent: int) -> DataFra
                 # At the threshold, sets differ in this share of their sizes' sum.
                 differ = np.bitwise_count(bits[x] ^ bits[right]).sum(axis=2, dtype=np.int64)
                 near = (part[x] != part[right]) & ((100 + percent) * differ <= (100 - percent) * (n[x] + n[right]))
+                if nearest and near.any():
+                    apart_by = np.where(near, differ / (n[x] + n[right]), np.inf)
+                    near &= np.arange(len(right)) == apart_by.argmin(axis=1)[:, None]
                 at_left, at_right = np.nonzero(near)
                 found_a.append(key[x[at_left, 0]])
                 found_b.append(key[right[at_right]])
@@ -237,16 +241,18 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
     tested = saved(candidates(near.select(F.col("key").alias("a"), F.explode(F.array("low", "high")).alias("b"))), "candidates")
     links = saved(_similar(tested, docs, classes, shingle_words, percent), "links")
 
+    # Parts that likely partners connect need no more pairs; what is still apart is compared in full.
+    for nearest in (True, False):
+        parts = connected_components(links)
+        placed = saved(near.join(parts.withColumnRenamed("node", "key"), "key", "left")
+                       .select("key", "token", F.coalesce("root", "key").alias("part")), "placed")
+        split = placed.groupBy("token").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("token")
+        apart = saved(placed.join(split, "token", "left_semi"), "apart")
+        rest = candidates(_across_parts(apart, classes, percent, nearest))
+        rest = saved(rest.join(tested, ["a", "b"], "left_anti"), "candidates")
+        tested = tested.unionByName(rest)
+        links = links.unionByName(saved(_similar(rest, docs, classes, shingle_words, percent), "links"))
     parts = connected_components(links)
-    placed = saved(near.join(parts.withColumnRenamed("node", "key"), "key", "left")
-                   .select("key", "token", F.coalesce("root", "key").alias("part")), "placed")
-    split = placed.groupBy("token").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("token")
-    apart = saved(placed.join(split, "token", "left_semi"), "apart")
-    rest = _across_parts(apart, classes, percent)
-    rest = saved(candidates(rest).join(tested, ["a", "b"], "left_anti"), "candidates")
-    more = saved(_similar(rest, docs, classes, shingle_words, percent), "links")
-    if more.limit(1).count():
-        parts = connected_components(links.unionByName(more))
 
     placed = classes.join(parts.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     smallest = placed.groupBy("root").agg(F.min("id").alias("component"))
