@@ -242,17 +242,23 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
     links = saved(_similar(tested, docs, classes, shingle_words, percent), "links")
 
     # Parts that likely partners connect need no more pairs; what is still apart is compared in full.
+    parts = connected_components(links)
     for nearest in (True, False):
-        parts = connected_components(links)
         placed = saved(near.join(parts.withColumnRenamed("node", "key"), "key", "left")
                        .select("key", "token", F.coalesce("root", "key").alias("part")), "placed")
         split = placed.groupBy("token").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("token")
         apart = saved(placed.join(split, "token", "left_semi"), "apart")
+        if apart.isEmpty():
+            break
         rest = candidates(_across_parts(apart, classes, percent, nearest))
         rest = saved(rest.join(tested, ["a", "b"], "left_anti"), "candidates")
+        if rest.isEmpty():
+            continue
         tested = tested.unionByName(rest)
-        links = links.unionByName(saved(_similar(rest, docs, classes, shingle_words, percent), "links"))
-    parts = connected_components(links)
+        found = saved(_similar(rest, docs, classes, shingle_words, percent), "links")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            parts = connected_components(links)
 
     placed = classes.join(parts.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     smallest = placed.groupBy("root").agg(F.min("id").alias("component"))
