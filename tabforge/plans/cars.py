@@ -25,6 +25,8 @@ FILL = "none reported"
 SEED = 42
 NUMERIC = ["model_year", "milage"]
 PREP_FEATURES = ["model_year", "milage", "brand_log_count", "model_log_count"]
+SHARED_TEXT = [c for c in TEXT if c not in ("brand", "model")]
+PRICING_FEATURES = [*PREP_FEATURES, *[f"{c}_share" for c in SHARED_TEXT]]
 
 
 def _cars(spark: SparkSession, root: str) -> DataFrame:
@@ -103,6 +105,19 @@ def fit_vehicle_prep(train_raw: DataFrame, base: str) -> FittedTransform:
     return FittedTransform.of(ops)
 
 
+def fit_pricing_prep(train_raw: DataFrame, base: str) -> FittedTransform:
+    """:func:`fit_vehicle_prep` and, for each other text column, the share of training rows with
+    the same value."""
+    prep = fit_vehicle_prep(train_raw, f"{base}/counts")
+    train = prep.transform(train_raw).cache()
+    n = train.count()
+    ops = prep.ops()
+    for c in SHARED_TEXT:
+        ops += encode.fit_count_lookup(train, c, f"{c}_share", f"{base}/{c}", "share", total=n).ops()
+    train.unpersist()
+    return FittedTransform.of(ops)
+
+
 def vehicle_prep(spark: SparkSession, root: str) -> DataFrame:
     df = _cars(spark, root)
     prep = fit_vehicle_prep(_priced(df), fresh_path(spark, "cars", "log_counts"))
@@ -177,16 +192,16 @@ def cross_validate(spark: SparkSession, root: str, l2: float = 200.0) -> DataFra
                                        "train_r2 double, valid_r2 double")
 
 
-def _prepared_split(spark, root):
-    """Priced listings with vehicle_prep features fitted on the training part only."""
+def _prepared_split(spark, root, fit_prep=fit_vehicle_prep, features=PREP_FEATURES):
+    """Priced listings with features fitted on the training part only."""
     df = _priced(_cars(spark, root))
     parts = split.random_split(df.select("id"), "id", 0.2, SEED)
     data = df.join(parts, "id")
     train_raw = data.where(F.col("split") == "train")
-    prep = fit_vehicle_prep(train_raw, fresh_path(spark, "cars", "holdout_log_counts"))
+    prep = fit_prep(train_raw, fresh_path(spark, "cars", "holdout_log_counts"))
     data = prep.transform(data)
     train = data.where(F.col("split") == "train")
-    scaler = encode.fit_standard(train, PREP_FEATURES)
+    scaler = encode.fit_standard(train, features)
     data = scaler.transform(data).cache()
     return data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
 
@@ -206,11 +221,12 @@ def random_fourier(features: list[str], n: int, gamma: float, seed: int):
         + F.element_at(shifts, j + 1)) * F.lit(scale))
 
 
-def _kernel_model(train: DataFrame, n_rff: int = 100, gamma: float = 0.2):
+def _kernel_model(train: DataFrame, features: list[str] = PREP_FEATURES, n_rff: int = 100,
+                  gamma: float = 0.2):
     """Kernel-style regressor: random Fourier features of the RBF kernel, then an L2-penalised
     linear fit of log1p(price) by MLlib's distributed normal-equation solver."""
     from pyspark.ml.functions import array_to_vector
-    rff = array_to_vector(random_fourier(PREP_FEATURES, n_rff, gamma, SEED)).alias("features")
+    rff = array_to_vector(random_fourier(features, n_rff, gamma, SEED)).alias("features")
     lr = LinearRegression(labelCol="y", featuresCol="features", regParam=0.01, solver="normal")
     model = lr.fit(train.select(rff, F.log1p(F.col("price").cast("double")).alias("y")))
 
@@ -226,8 +242,8 @@ def kernel_regression(spark: SparkSession, root: str) -> DataFrame:
     return predict(test).select("id", "price", "prediction")
 
 
-def _forest(train: DataFrame):
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=PREP_FEATURES, outputCol="features"),
+def _forest(train: DataFrame, features: list[str] = PREP_FEATURES):
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"),
                             RandomForestRegressor(labelCol="price", featuresCol="features",
                                                   numTrees=100, maxDepth=8, seed=SEED)])
     model = pipe.fit(train.withColumn("price", F.col("price").cast("double")))
@@ -239,29 +255,29 @@ def forest_regression(spark: SparkSession, root: str) -> DataFrame:
     return _forest(train)(test).select("id", "price", "prediction")
 
 
-def _linear(train: DataFrame, kind: str):
-    m = moments(train, [*PREP_FEATURES, "price"])
+def _linear(train: DataFrame, kind: str, features: list[str]):
+    m = moments(train, [*features, "price"])
     if kind == "linear_regression":
-        b, w = ridge(m, PREP_FEATURES, "price", 0.0)
+        b, w = ridge(m, features, "price", 0.0)
     elif kind == "ridge_regression":
-        b, w = ridge(m, PREP_FEATURES, "price", 200.0)
+        b, w = ridge(m, features, "price", 200.0)
     elif kind == "lasso_regression":
-        b, w = elastic_net(m, PREP_FEATURES, "price", 200.0, 1.0)
+        b, w = elastic_net(m, features, "price", 200.0, 1.0)
     else:
-        b, w = elastic_net(m, PREP_FEATURES, "price", 10.0, 0.15)
-    return lambda d: d.select("*", linear_predict(PREP_FEATURES, w, b).alias("prediction"))
+        b, w = elastic_net(m, features, "price", 10.0, 0.15)
+    return lambda d: d.select("*", linear_predict(features, w, b).alias("prediction"))
 
 
 MODELS = ["linear_regression", "ridge_regression", "lasso_regression", "elastic_net",
           "kernel_regression", "forest_regression"]
 
 
-def _fitter(kind: str):
+def _fitter(kind: str, features: list[str]):
     if kind == "kernel_regression":
-        return _kernel_model
+        return lambda train: _kernel_model(train, features)
     if kind == "forest_regression":
-        return _forest
-    return lambda tr: _linear(tr, kind)
+        return lambda train: _forest(train, features)
+    return lambda train: _linear(train, kind, features)
 
 
 def _scores(d: DataFrame) -> dict[str, float]:
@@ -270,13 +286,13 @@ def _scores(d: DataFrame) -> dict[str, float]:
     return {"rmse": r["rmse"], "r2": r["r2"], "rmsle": metrics.rmsle(clipped, "price", "p")[1]}
 
 
-def compare_models(spark: SparkSession, root: str) -> DataFrame:
-    """Leaderboard: train, mean cross-validated and held-out rmse, r2 and rmsle per model."""
-    train, test = _prepared_split(spark, root)
+def _leaderboard(spark: SparkSession, train: DataFrame, test: DataFrame,
+                 features: list[str]) -> DataFrame:
+    """Train, mean cross-validated and held-out rmse, r2 and rmsle per model."""
     folded = split.kfold(train, "id", 5, SEED).cache()
     rows = []
     for kind in MODELS:
-        fit = _fitter(kind)
+        fit = _fitter(kind, features)
         predict = fit(train)
         tr_s, te_s = _scores(predict(train)), _scores(predict(test))
         cv = []
@@ -291,19 +307,25 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
                                        "validation double, test double")
 
 
+def compare_models(spark: SparkSession, root: str) -> DataFrame:
+    """Leaderboard of all regressors on the prepared listings."""
+    return _leaderboard(spark, *_prepared_split(spark, root), PREP_FEATURES)
+
+
 def vehicle_pricing(spark: SparkSession, root: str) -> DataFrame:
     """Pick the regressor with the lowest cross-validated rmsle, refit it on all priced listings
     and price every unpriced car (never negative); export and leaderboard are written."""
-    board = compare_models(spark, root).cache()
+    parts = _prepared_split(spark, root, fit_pricing_prep, PRICING_FEATURES)
+    board = _leaderboard(spark, *parts, PRICING_FEATURES).cache()
     board.write.mode("overwrite").parquet(fresh_path(spark, "cars", "leaderboard"))
     best = board.where(F.col("metric") == "rmsle").orderBy("validation", "model").first()["model"]
     df = _cars(spark, root)
     priced = _priced(df)
-    prep = fit_vehicle_prep(priced, fresh_path(spark, "cars", "final_log_counts"))
+    prep = fit_pricing_prep(priced, fresh_path(spark, "cars", "final_log_counts"))
     data = prep.transform(df)
-    scaler = encode.fit_standard(data.where(F.col("price").isNotNull()), PREP_FEATURES)
+    scaler = encode.fit_standard(data.where(F.col("price").isNotNull()), PRICING_FEATURES)
     data = scaler.transform(data).cache()
-    predict = _fitter(best)(data.where(F.col("price").isNotNull()))
+    predict = _fitter(best, PRICING_FEATURES)(data.where(F.col("price").isNotNull()))
     out = predict(data.where(F.col("price").isNull())).select(
         "id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("price"))
     out.write.mode("overwrite").option("header", True).csv(fresh_path(spark, "cars", "export"))

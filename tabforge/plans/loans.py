@@ -406,7 +406,7 @@ def credit_scoring(spark: SparkSession, root: str) -> DataFrame:
                                        LABEL, "probability")
             rows.append((name, float(sum(aucs) / len(aucs)), test_auc))
     board = spark.createDataFrame(rows, "model string, cv_auc double, test_auc double")
-    base = output_path(spark, "loans", "scoring", data_tag(root))
+    base = output_path(spark, "loans", "scoring", data_tag(spark, root))
     board.write.mode("overwrite").parquet(f"{base}/leaderboard")
     best = max(rows, key=lambda r: (r[1], r[0]))[0]
     model = _fit_scoring(lab, _candidates(0)[best])
@@ -419,7 +419,7 @@ def credit_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 def load_scoring_model(spark: SparkSession, root: str):
     from pyspark.ml import PipelineModel
-    path = output_path(spark, "loans", "scoring", data_tag(root), "model")
+    path = output_path(spark, "loans", "scoring", data_tag(spark, root), "model")
     try:
         return PipelineModel.load(path)
     except Exception:
@@ -500,7 +500,7 @@ def credit_ann_search(spark: SparkSession, root: str, n_settings: int = 6) -> Da
     imputer = fit_mean_imputer(train, feats)
     scaler = encode.fit_standard(imputer.transform(train), feats)
     rng = random.Random(SEED)
-    base = output_path(spark, "loans", "ann_search", data_tag(root))
+    base = output_path(spark, "loans", "ann_search", data_tag(spark, root))
     log = TrialLog(spark, f"{base}/trials",
                    "number int, start_width int, floor int, max_iter int, step double, "
                    "loss double, accuracy double")

@@ -204,10 +204,25 @@ def _holdout(spark, root):
         parts.where(F.col("split") == "test").drop("split")
 
 
-def early_stopped(train: DataFrame, max_rounds: int = 100, patience: int = 10,
-                  depth: int = 5, step: float = 0.1):
-    """Boosting curve with a validation part of ``train``; the best round and the model refit
-    to it. Returns (model, curve rows, best round)."""
+def stopping_round(errors: list[float], patience: int) -> int | None:
+    """Rounds built until ``patience`` of them passed without a lower error; None if that never
+    happened."""
+    best = 0
+    for i, error in enumerate(errors):
+        if error < errors[best]:
+            best = i
+        elif i - best == patience:
+            return i + 1
+    return None
+
+
+def early_stopped(train: DataFrame, patience: int = 10, depth: int = 5, step: float = 0.1,
+                  first_rounds: int = 64):
+    """Boosting curve with a validation part of ``train``, built until ``patience`` rounds bring no
+    lower validation error; the best round and the model refit to it.
+
+    Boosting cannot be resumed, so a curve that is still falling is built anew with twice the
+    rounds. Returns (model, curve rows, best round)."""
     parts = split.random_split(train, "id", 0.2, f"{SEED}:valid", labels=("valid", "fit"))
     parts = parts.cache()
     fit, valid = parts.where(F.col("split") == "fit"), parts.where(F.col("split") == "valid")
@@ -215,11 +230,13 @@ def early_stopped(train: DataFrame, max_rounds: int = 100, patience: int = 10,
     asm = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")
     fit_x = asm.transform(prep.transform(fit)).cache()
     valid_x = asm.transform(prep.transform(valid)).cache()
-    full = gbt(max_rounds, depth, step).fit(fit_x)
+    built, rounds = None, first_rounds
+    while built is None:
+        full = gbt(rounds, depth, step).fit(fit_x)
+        va = full.evaluateEachIteration(valid_x, "squared")
+        built, rounds = stopping_round(va, patience), 2 * rounds
     tr = full.evaluateEachIteration(fit_x, "squared")
-    va = full.evaluateEachIteration(valid_x, "squared")
-    best = int(np.argmin(va)) + 1
-    built = min(max_rounds, best + patience)
+    best = int(np.argmin(va[:built])) + 1
     curve = [(r + 1, math.sqrt(tr[r]), math.sqrt(va[r]), r + 1 == best) for r in range(built)]
     final = gbt(best, depth, step).fit(fit_x)
     model = PipelineModel(stages=[prep, asm, final])
@@ -306,7 +323,7 @@ def search(spark: SparkSession, train: DataFrame, n_settings: int, log: TrialLog
 def premium_regression(spark: SparkSession, root: str, n_settings: int = 20) -> DataFrame:
     """Search on a seeded 80% (held-out report on the rest), refit the winner on all priced
     policies, save it and price every unpriced policy (export written with a header)."""
-    base = output_path(spark, "policies", "premium", data_tag(root))
+    base = output_path(spark, "policies", "premium", data_tag(spark, root))
     train, test = _holdout(spark, root)
     trials = search(spark, train, n_settings, TrialLog(spark, f"{base}/trials", SEARCH_SCHEMA))
     best = min(trials, key=lambda r: (r["cv_rmsle"], r["number"]))

@@ -134,7 +134,7 @@ def pad_and_mask(spark: SparkSession, root: str) -> DataFrame:
 def review_encoding_cache(spark: SparkSession, root: str, location: str | None = None,
                           force: bool = False) -> DataFrame:
     """Padded encodings stored once with a completion marker and reused on later runs."""
-    location = location or output_path(spark, "reviews", "encodings", data_tag(root))
+    location = location or output_path(spark, "reviews", "encodings", data_tag(spark, root))
     df, _ = cached_dataset(spark, location, lambda: pad_and_mask(spark, root), force=force)
     return df
 
@@ -234,7 +234,7 @@ def text_classifier(spark: SparkSession, root: str) -> DataFrame:
                           location=output_path(spark, "reviews", "classifier_vocab"))
     enc = text.wordpiece_encoder(spark, vocab)
     coded = data.select("review_id", "label", "split",
-                        _as_strings(F.slice(enc(F.col("tokens")), 1, SEQ_LEN)).alias("ids")).cache()
+                        _as_strings(enc(F.col("tokens"))).alias("ids")).cache()
     model = bag_of_subwords_model(coded.where(F.col("split") == "train"), "ids", "label")
     scored = model.transform(coded).select("review_id", "label", "split",
                                            positive_probability().alias("probability")).cache()

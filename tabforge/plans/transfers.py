@@ -232,7 +232,7 @@ def fraud_screening(spark: SparkSession, root: str) -> DataFrame:
     train = parts.where(F.col("split") == "train").drop("split")
     test = parts.where(F.col("split") == "test").drop("split")
     model = train_fraud_model(train)
-    model.write().overwrite().save(output_path(spark, *MODEL_DIR, data_tag(root)))
+    model.write().overwrite().save(output_path(spark, *MODEL_DIR, data_tag(spark, root)))
     scored = score(model, test).cache()
     c = metrics.confusion(scored, "isFraud", "prediction")
     r = metrics.rates(c)
@@ -246,7 +246,7 @@ def fraud_screening(spark: SparkSession, root: str) -> DataFrame:
 
 def load_fraud_model(spark: SparkSession, root: str) -> PipelineModel:
     """The saved screening model; trained once by :func:`fraud_screening` when absent."""
-    path = output_path(spark, *MODEL_DIR, data_tag(root))
+    path = output_path(spark, *MODEL_DIR, data_tag(spark, root))
     try:
         return PipelineModel.load(path)
     except Exception:

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_WORK: dict[int, str] = {}
 
@@ -63,11 +64,13 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), "tabforge", *parts])
 
 
-def data_tag(root: str) -> str:
-    """Short stable tag of a data folder, so stored models, logs and caches built from one set of
-    tables are never reused for another."""
-    import hashlib
-    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+def data_tag(spark: SparkSession, root: str) -> str:
+    """Short tag of a data folder's files, sizes and times, so stored models, logs and caches built
+    from one state of the tables are never reused for another."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(root))
+    state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{(state or 0) % (1 << 64):016x}"
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:

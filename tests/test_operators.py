@@ -15,6 +15,8 @@ from tabforge.functions.ranking import largest_remainder
 from tabforge.operators import clean, encode, metrics, profile, select, split, text
 from tabforge.operators.models import logistic_newton
 from tabforge.operators.neighbors import knn, local_outlier_factor
+from tabforge.operators.stats import exact_quantiles
+from tabforge.plans.policies import stopping_round
 
 
 def test_sequential_iqr_hand_case(spark):
@@ -254,3 +256,22 @@ def test_tidy_names_refuse_collisions(spark):
     assert with_tidy_names(df).columns == ["first_name", "b"]
     with pytest.raises(ValueError, match="First Name"):
         with_tidy_names(spark.createDataFrame([(1, 2)], "`First Name` int, first_name int"))
+
+
+def test_quantiles_of_common_values_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    common = np.where(rng.random(900) < 0.6, 30.0, rng.normal(0, 5, 900).round(1))
+    rows = [(float(x), None if i % 7 == 0 else i * 1e-9, None) for i, x in enumerate(common)]
+    df = spark.createDataFrame(rows, "a double, b double, empty double")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    found = exact_quantiles(df, ["a", "b", "empty"], probs)
+    assert np.allclose(found["a"], np.quantile(common, probs))
+    assert np.allclose(found["b"], np.quantile([r[1] for r in rows if r[1] is not None], probs), atol=0)
+    assert found["empty"] == [None] * 5
+    assert exact_quantiles(df.limit(0), ["a"], [0.5]) == {"a": [None]}
+
+
+def test_boosting_stops_after_the_first_gap_without_gain():
+    errors = [5.0, 4.0, 4.5, 4.0, 4.2, 1.0]
+    assert stopping_round(errors, 3) == 5
+    assert stopping_round(errors, 4) is None
