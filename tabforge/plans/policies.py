@@ -216,7 +216,7 @@ def stopping_round(errors: list[float], patience: int) -> int | None:
     return None
 
 
-def early_stopped(train: DataFrame, patience: int = 10, depth: int = 5, step: float = 0.1,
+def early_stopped(train: DataFrame, patience: int = 10, depth: int = 3, step: float = 0.1,
                   first_rounds: int = 64):
     """Boosting curve with a validation part of ``train``, built until ``patience`` rounds bring no
     lower validation error; the best round and the model refit to it.
