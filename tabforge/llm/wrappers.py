@@ -2,8 +2,8 @@
 
 Pages of one host come from one template. The trees of a few of its pages are aligned by simple tree
 matching, which finds the largest set of nodes that keep order and nesting. Aligned nodes with the same
-text everywhere are template; nodes whose text varies are slots. The wrapper keeps where the slots with
-most text lie, and every page of the host is then read there.
+text everywhere are template; nodes whose text varies are slots. The wrapper keeps the lowest element
+that holds all slots, and every page of the host is then read there.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from tabforge.llm.storage import broadcast_if_small, saved
 from tabforge.llm.url_filter import host_and_path
 
 REFERENCE_PAGES = 6
-SHARE_OF_SLOTS = 0.9
+
+# Elements that only arrange others. Those that hold running text are read whole, with their neighbours.
+CONTAINERS = frozenset("html body main article section div center table tbody tr td".split())
 
 # Elements and names that mark menus, headers, footers, sidebars, notices, adverts, forms and comments.
 SIDE_TAGS = frozenset("""nav header footer aside form script style head title noscript template iframe button select
@@ -41,6 +43,7 @@ class Slot:
     """Aligned nodes: neighbours with one label count as one repeated node."""
     label: str
     text: str
+    repeated: bool = False
     varying: int = 0
     parts: list["Slot"] = field(default_factory=list)
 
@@ -48,10 +51,17 @@ class Slot:
     def volume(self) -> int:
         return self.varying + sum(part.volume for part in self.parts)
 
+    def vary(self) -> None:
+        """Count all text of this node and its parts as varying."""
+        self.varying = max(self.varying, len(self.text))
+        for part in self.parts:
+            part.vary()
+
 
 def outline(label: str, nodes: list[Node]) -> Slot:
     """The element tree with repeated neighbours joined and side elements left out."""
-    slot = Slot(label, " ".join(" ".join(i.split()) for n in nodes for i in n.items if isinstance(i, str)).strip())
+    slot = Slot(label, " ".join(" ".join(i.split()) for n in nodes for i in n.items if isinstance(i, str)).strip(),
+                len(nodes) > 1)
     groups: list[tuple[str, list[Node]]] = []
     for node in nodes:
         for item in node.items:
@@ -88,18 +98,20 @@ def align(wrapper: Slot, page: Slot) -> None:
     """Merge a page into the wrapper: differing texts become slots, parts that only one has are slots."""
     if page.text != wrapper.text:
         wrapper.varying += len(page.text) + len(wrapper.text)
+    wrapper.repeated |= page.repeated
     _, pairs = matching(wrapper, page)
     for i, j in pairs:
         align(wrapper.parts[i], page.parts[j])
-    met = {j for _, j in pairs}
-    for j, part in enumerate(page.parts):
-        if j not in met:
-            part.varying += len(part.text)
-            wrapper.parts.append(part)
+    common, met = {i for i, _ in pairs}, {j for _, j in pairs}
+    for alone in [part for i, part in enumerate(wrapper.parts) if i not in common]:
+        alone.vary()
+    for alone in [part for j, part in enumerate(page.parts) if j not in met]:
+        alone.vary()
+        wrapper.parts.append(alone)
 
 
 def content_path(pages: list[str]) -> list[str]:
-    """Labels from the page to the element that holds nearly all varying text; [] if nothing varies."""
+    """Labels from the page to the lowest container of all varying text; [] if nothing varies."""
     trees = [outline("#page", [parse(page)]) for page in pages]
     wrapper = trees[0]
     for tree in trees[1:]:
@@ -107,7 +119,7 @@ def content_path(pages: list[str]) -> list[str]:
     total, path, here = wrapper.volume, [], wrapper
     while total:
         inner = max(here.parts, key=lambda part: part.volume, default=None)
-        if inner is None or inner.volume < SHARE_OF_SLOTS * total or inner.label.split(".")[0] in ("p", "h1", "h2", "b", "a", "li"):
+        if inner is None or inner.volume < total or inner.repeated or inner.label.split(".")[0] not in CONTAINERS:
             break
         path.append(inner.label)
         here = inner

@@ -26,6 +26,18 @@ def test_main_text_without_side_elements(spark):
     assert [got[i] for i in range(20, 25)] == ["", "", "no markup <here> at all", "deep\nopen end", "a < b"]
 
 
+def test_parts_beside_the_longest_block_stay(spark):
+    def page(i):
+        lead = f"<section><p>Lead {i}</p></section>" if i % 3 == 0 else ""
+        return (f"<html><body><nav>Home {i}</nav><article><h1>Title {i}</h1>{lead}<div class='body'><p>{made_up_text(i, 200)}</p></div>"
+                f"<p>End {i}</p></article></body></html>")
+
+    rows = [(i, f"http://nested.org/{i}", page(i)) for i in range(12)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(12):
+        assert got[i].split("\n") == [f"Title {i}", *[f"Lead {i}"] * (i % 3 == 0), made_up_text(i, 200), f"End {i}"]
+
+
 def test_archives_come_back_whole(spark):
     big = "é\r\n\r\nWARC/1.1 " * 100
     rows = [(3, "http://a/ b\r\nX: y", big), (1, None, big), (2, "u", "small"), (4, "u", "small"), (5, "u", None), (None, "u", big), (1, None, big),
