@@ -11,6 +11,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW = frozenset("script style textarea title iframe noscript xmp".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small
 span strike strong sub sup time tt u var wbr br""".split())
+# Names on these elements describe the page, not a part of it.
+_WHOLE = frozenset(("html", "body"))
 # An opening tag ends these open elements first.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}, "tbody": {"tr", "td", "th", "thead"}}
@@ -59,7 +61,7 @@ def parse(source: str) -> Node:
         if tag in _ENDS:
             close(_ENDS[tag], frozenset({"ul", "ol", "dl", "table", "select"}))
         names = tuple(sorted({word for _, value in _ATTRIBUTE.findall(rest)
-                              for word in re.findall(r"[a-z]+", value.lower())})) if "=" in rest else ()
+                              for word in re.findall(r"[a-z]+", value.lower())})) if "=" in rest and tag not in _WHOLE else ()
         node = Node(tag, names)
         stack[-1].items.append(node)
         if tag in _RAW:
@@ -72,32 +74,36 @@ def parse(source: str) -> Node:
     return root
 
 
-def blocks(node: Node, skip) -> list[str]:
-    """Texts of the blocks under ``node`` in page order: character references decoded, white space made
-    single, trimmed; elements for which ``skip`` holds are left out."""
+def blocks(node: Node, skip, place: str = "") -> list[tuple[str, str]]:
+    """(place, text) of the blocks under ``node`` in page order: character references decoded, white space
+    made single, trimmed. A place is the labels of the block elements from the page down, each after a
+    slash; ``place`` is that of ``node``. Elements for which ``skip(element, place around it)`` holds are
+    left out."""
     found, open_text = [], []
 
-    def flush() -> None:
+    def flush(place: str) -> None:
         text = " ".join(html.unescape("".join(open_text)).split())
         open_text.clear()
         if text:
-            found.append(text)
+            found.append((place, text))
 
-    waiting: list = [node]
+    waiting: list = [(node, place)]
     while waiting:
-        item = waiting.pop()
+        item, place = waiting.pop()
         if item is None:
-            flush()
+            flush(place)
         elif isinstance(item, str):
             open_text.append(item)
-        elif item is not node and skip(item):
+        elif item is not node and skip(item, place):
             continue
         elif item.tag == "br":
             open_text.append(" ")
         else:
             if item.tag not in INLINE:
-                flush()
-                waiting.append(None)
-            waiting.extend(reversed(item.items))
-    flush()
+                flush(place)
+                if item is not node:
+                    place = f"{place}/{item.label}"
+                waiting.append((None, place))
+            waiting.extend([(inner, place) for inner in reversed(item.items)])
+    flush(place)
     return found

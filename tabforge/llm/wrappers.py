@@ -3,11 +3,13 @@
 Pages of one host come from one template. The trees of a few of its pages are aligned by simple tree
 matching, which finds the largest set of nodes that keep order and nesting. Aligned nodes with the same
 text everywhere are template; nodes whose text varies are slots. The wrapper keeps the lowest element
-that holds all slots, and every page of the host is then read there.
+that holds all slots, and the template's texts. Every page of the host is then read there, without them.
+Menus, adverts, comments and the like vary too: they are known by their tags and names, and left out.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -21,6 +23,8 @@ from tabforge.llm.storage import broadcast_if_small, saved
 from tabforge.llm.url_filter import host_and_path
 
 REFERENCE_PAGES = 6
+# Two pages with a common text may as well hold copies of one article.
+LEAST_AGREEING = 3
 
 # Elements that only arrange others. Those that hold running text are read whole, with their neighbours.
 CONTAINERS = frozenset("html body main article section div center table tbody tr td".split())
@@ -34,8 +38,28 @@ comment comments disqus respond share sharing social related newsletter subscrib
 login signup search""".split())
 
 
-def is_side(node: Node) -> bool:
-    return node.tag in SIDE_TAGS or any(name in SIDE_NAMES for name in node.names)
+# Tags and names of elements that hold the content.
+CONTENT_NAMES = frozenset("article main content".split())
+
+
+def has_side_name(label: str) -> bool:
+    return not SIDE_NAMES.isdisjoint(label.split(".")[1:])
+
+
+@dataclass
+class Wrapper:
+    """What the pages of a host share.
+
+    path: labels from the page to the container of the content. spared: places of elements that hold
+    content although their names speak of something else. template: places and texts of the blocks that
+    are the same on every page.
+    """
+    path: list[str] = field(default_factory=list)
+    spared: list[str] = field(default_factory=list)
+    template: list[str] = field(default_factory=list)
+
+    def is_side(self, node: Node, place: str) -> bool:
+        return node.tag in SIDE_TAGS or (not SIDE_NAMES.isdisjoint(node.names) and f"{place}/{node.label}" not in self.spared)
 
 
 @dataclass
@@ -59,13 +83,13 @@ class Slot:
 
 
 def outline(label: str, nodes: list[Node]) -> Slot:
-    """The element tree with repeated neighbours joined and side elements left out."""
+    """The element tree with repeated neighbours joined; elements with side tags are left out."""
     slot = Slot(label, " ".join(" ".join(i.split()) for n in nodes for i in n.items if isinstance(i, str)).strip(),
                 len(nodes) > 1)
     groups: list[tuple[str, list[Node]]] = []
     for node in nodes:
         for item in node.items:
-            if isinstance(item, Node) and not is_side(item):
+            if isinstance(item, Node) and item.tag not in SIDE_TAGS:
                 if not groups or groups[-1][0] != item.label:
                     groups.append((item.label, []))
                 groups[-1][1].append(item)
@@ -110,29 +134,82 @@ def align(wrapper: Slot, page: Slot) -> None:
         wrapper.parts.append(alone)
 
 
-def content_path(pages: list[str]) -> list[str]:
-    """Labels from the page to the lowest container of all varying text; [] if nothing varies."""
-    trees = [outline("#page", [parse(page)]) for page in pages]
-    wrapper = trees[0]
+def has_content_name(slot: Slot) -> bool:
+    """Whether the names of this node, or of one in it, speak of varying content."""
+    if has_side_name(slot.label) or not slot.volume:
+        return False
+    return not CONTENT_NAMES.isdisjoint(slot.label.split(".")) or any(map(has_content_name, slot.parts))
+
+
+def drop_sides(slot: Slot, total: int, place: str = "", elsewhere: bool = False) -> list[str]:
+    """Take elements with side names out of the tree; returns the places of those that stay.
+
+    One stays if it holds most of the ``total`` varying text, as a page layout named for its sidebar
+    does. Long comments beside a short article hold most text too: they go if other elements are named
+    as content.
+    """
+    kept, spared = [], []
+    for part in slot.parts:
+        inner = f"{place}/{part.label}"
+        named = elsewhere or any(has_content_name(other) for other in slot.parts if other is not part)
+        if has_side_name(part.label):
+            if named or 2 * part.volume <= total:
+                continue
+            spared.append(inner)
+        kept.append(part)
+        spared += drop_sides(part, total, inner, named)
+    slot.parts = kept
+    return spared
+
+
+def template_blocks(pages: list[list[tuple[str, str]]]) -> list[str]:
+    """Blocks that stand on all pages that have the element around them."""
+    different = {tuple(page): page for page in pages}.values()
+    standing = Counter(key for page in different for key in {f"{place}\n{text}" for place, text in page})
+    around: Counter[str] = Counter()
+    for page in different:
+        places = {place for place, _ in page}
+        around.update({place[:i] for place in places for i, c in enumerate(place) if c == "/"})
+    return sorted(key for key, n in standing.items()
+                  if n >= LEAST_AGREEING and n == around[key.partition("\n")[0].rpartition("/")[0]])
+
+
+def induce(pages: list[str]) -> Wrapper:
+    """The wrapper of a host's pages. If nothing varies, all their text counts as content."""
+    parsed = [parse(page) for page in pages]
+    trees = [outline("#page", [page]) for page in parsed]
+    root = trees[0]
     for tree in trees[1:]:
-        align(wrapper, tree)
-    total, path, here = wrapper.volume, [], wrapper
-    while total:
+        align(root, tree)
+    varies = root.volume > 0
+    if not varies:
+        root.vary()
+    wrapper = Wrapper(spared=drop_sides(root, root.volume))
+    total, here = root.volume, root
+    while varies and total:
         inner = max(here.parts, key=lambda part: part.volume, default=None)
         if inner is None or inner.volume < total or inner.repeated or inner.label.split(".")[0] not in CONTAINERS:
             break
-        path.append(inner.label)
+        wrapper.path.append(inner.label)
         here = inner
-    return path
+    wrapper.template = template_blocks([blocks(page, wrapper.is_side) for page in parsed])
+    return wrapper
 
 
-def main_text(source: str, path: list[str]) -> str:
-    """Blocks of the elements at ``path``, one a line; if the page has none there, of the whole page."""
+def main_text(source: str, wrapper: Wrapper) -> str:
+    """Blocks of the wrapper's container, one a line, without the template; if the page has no such
+    container, of the whole page."""
     page = parse(source)
-    found = [page]
-    for label in path:
+    found, place = [page], "".join(f"/{label}" for label in wrapper.path)
+    for label in wrapper.path:
         found = [item for node in found for item in node.items if isinstance(item, Node) and item.label == label]
-    return "\n".join(block for node in found or [page] for block in blocks(node, is_side))
+    if not found:
+        found, place = [page], ""
+    read = [block for node in found for block in blocks(node, wrapper.is_side, place)]
+    if wrapper.template:
+        template = set(wrapper.template)
+        read = [(place, text) for place, text in read if f"{place}\n{text}" not in template]
+    return "\n".join(text for _, text in read)
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
@@ -141,7 +218,8 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
 
     A host's wrapper is learned from ``reference_pages`` of its different pages, picked by a hash;
     pages without a host share one. A page that does not fit its wrapper, and hosts whose pages all
-    agree, give the whole page without its side elements. NULL or empty html gives ''. Repeated rows
+    agree, give the whole page without its side elements. A text is template if it stands
+    on all reference pages that have the element around it, and on LEAST_AGREEING of them at least. NULL or empty html gives ''. Repeated rows
     stay.
     """
     pages = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
@@ -153,18 +231,22 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     references = (pages.withColumn("sum", F.xxhash64("html")).join(broadcast_if_small(chosen), ["host", "sum"], "left_semi")
                   .select("host", "sum", "html").dropDuplicates(["host", "sum"]))
 
-    def induce(group: pd.DataFrame) -> pd.DataFrame:
+    def learn(group: pd.DataFrame) -> pd.DataFrame:
         ordered = group.sort_values("sum")
-        return pd.DataFrame({"host": ordered["host"].iloc[:1], "path": [content_path(ordered["html"].tolist())]})
+        wrapper = induce(ordered["html"].tolist())
+        return pd.DataFrame({"host": ordered["host"].iloc[:1], "path": [wrapper.path], "spared": [wrapper.spared],
+                             "template": [wrapper.template]})
 
-    wrappers = saved(references.groupBy("host").applyInPandas(induce, "host string, path array<string>"), "wrappers")
+    wrappers = saved(references.groupBy("host").applyInPandas(
+        learn, "host string, path array<string>, spared array<string>, template array<string>"), "wrappers")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(source.as_py() or "", path.as_py() or []) for source, path in zip(batch.column(2), batch.column(3))]
+            texts = [main_text(source.as_py() or "", Wrapper(*(part.as_py() or [] for part in parts)))
+                     for source, *parts in zip(*batch.columns[2:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                               pa.array([len(t) for t in texts], pa.int64())], [id_column, "url", "text", "n_chars"])
 
     kind = pages.schema["id"].dataType.simpleString()
-    return (pages.join(broadcast_if_small(wrappers), "host", "left").select("id", "url", "html", "path")
+    return (pages.join(broadcast_if_small(wrappers), "host", "left").select("id", "url", "html", "path", "spared", "template")
             .mapInArrow(read, f"{id_column} {kind}, url string, text string, n_chars long"))

@@ -38,6 +38,20 @@ def test_parts_beside_the_longest_block_stay(spark):
         assert got[i].split("\n") == [f"Title {i}", *[f"Lead {i}"] * (i % 3 == 0), made_up_text(i, 200), f"End {i}"]
 
 
+def test_repeated_notices_go_and_named_layouts_stay(spark):
+    def page(i, layout):
+        return (f"<html><body class='has-sidebar {'odd' if i % 2 else 'even'}'><div class='{layout}'><h1>Title {i}</h1><p>All rights reserved.</p>"
+                f"<p>{made_up_text(i, 60)}</p>Share this page<p>Written by <b>Author {i}</b></p></div><div class='sidebar'>Latest {i}</div></body></html>")
+
+    rows = [(i, f"http://plain.org/{i}", page(i, "text")) for i in range(10)]
+    rows += [(i, f"http://layout.org/{i}", page(i, "with-sidebar")) for i in range(10, 20)]
+    rows += [(20, "http://single.org/", page(20, "with-sidebar"))]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(20):
+        assert got[i].split("\n") == [f"Title {i}", made_up_text(i, 60), f"Written by Author {i}"]
+    assert got[20].split("\n") == ["Title 20", "All rights reserved.", made_up_text(20, 60), "Share this page", "Written by Author 20"]
+
+
 def test_archives_come_back_whole(spark):
     big = "é\r\n\r\nWARC/1.1 " * 100
     rows = [(3, "http://a/ b\r\nX: y", big), (1, None, big), (2, "u", "small"), (4, "u", "small"), (5, "u", None), (None, "u", big), (1, None, big),
