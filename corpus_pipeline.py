@@ -20,6 +20,8 @@ from tabforge.sources.tables import read_table
 
 # Text of a learned language is parsed into phrases of three to six letters; random strings into shorter ones.
 SHORTEST_PHRASES = 1.8
+# A text with fewer letters has too few phrases for their mean length to tell.
+LETTERS_TO_JUDGE = 12
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,10 +32,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents without letters and those that fit none of the labelled languages."""
+    """Leave out documents without letters and those that fit none of the labelled languages.
+
+    Documents too short to judge stay if they have a letter.
+    """
     named = language.identify(docs, language.train(docs))
-    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("phrase_letters") >= SHORTEST_PHRASES)
-    return named.where(known).select(*docs.columns)
+    short = F.length(F.regexp_replace("text", r"\P{L}+", "")) < LETTERS_TO_JUDGE
+    fits = (F.col("phrase_letters") >= SHORTEST_PHRASES) | short
+    return named.where((F.col("lang_pred") != language.UNDETERMINED) & fits).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Language identification and toxicity on held-out made-up texts."""
 
+import corpus_pipeline
 from tabforge.llm import language, toxicity
 from tests.llm.samples import ODD_TEXTS, made_up_text
 
@@ -20,6 +21,15 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify(df, nothing).collect()} == {"und"}
 
 
+def test_short_documents_pass_the_language_stage(spark):
+    rows = [(i, made_up_text(i, 40), "aa") for i in range(30)]
+    # Made-up texts: short ones, ones without letters, and a long one of no language.
+    rows += [(i, text, None) for i, text in enumerate(["A.", "Wö.", "Xq z", "12 !", "", None, "xq wj zx qj xw jz " * 5], 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.drop_unknown_language(spark, docs, "").collect()}
+    assert kept == set(range(33))
+
+
 def test_toxic_words_are_found(spark):
     # Made-up insults stand for real ones.
     texts = [(i, made_up_text(i) + (" vile grubwit" if i % 4 == 0 else "") + " " + made_up_text(i + 1000), "x") for i in range(400)]
