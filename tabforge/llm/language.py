@@ -110,15 +110,18 @@ def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
           sample_documents: int = SAMPLE_DOCUMENTS, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Learn from up to ``sample_documents`` labelled rows per language, ``sample_chars`` of each.
 
-    The sample is bounded on purpose and picked by a hash of the id. Rows without a label, id or
+    The sample is bounded on purpose. Rows are picked by a hash of the id, and so is where in its text
+    a row is read, so that openings which many texts share do not fill the sample. Rows without a label, id or
     text are left out. A language whose sample has no letters is not learned.
     """
     rows = labelled.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull() & F.col(text_column).isNotNull())
     turn = Window.partitionBy(label_column).orderBy(F.xxhash64(id_column), id_column)
     picked = (rows.select(id_column, label_column).withColumn("turn", F.row_number().over(turn))
               .where(F.col("turn") <= sample_documents).select(id_column).distinct().toPandas()[id_column].tolist())
+    places = F.greatest(F.length(text_column) - sample_chars, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64(F.lit("start"), id_column), places) + 1).cast("int")
     sample = (rows.where(F.col(id_column).isin(picked))
-              .select(label_column, F.substring(text_column, 1, sample_chars).alias("text")).toPandas())
+              .select(label_column, F.col(text_column).substr(start, F.lit(sample_chars)).alias("text")).toPandas())
     texts = {lang: " ".join(sorted(group)).lower() for lang, group in sample.groupby(label_column)["text"]}
     texts = {lang: text for lang, text in sorted(texts.items()) if any(map(str.isalpha, text))}
     seen: dict[str, int] = {}

@@ -21,6 +21,15 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify(df, nothing).collect()} == {"und"}
 
 
+def test_languages_are_learned_behind_a_common_opening(spark):
+    opening = made_up_text(1, 200, "po wa ne")
+    rows = [(100 * k + i, f"{opening} {made_up_text(100 * k + i, 600, sounds)}", lang)
+            for k, (lang, sounds) in enumerate(SOUNDS.items()) for i in range(20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    plain = spark.createDataFrame([(k, made_up_text(900 + k, 40, sounds), lang) for k, (lang, sounds) in enumerate(SOUNDS.items())], df.schema)
+    assert all(r.lang == r.lang_pred for r in language.identify(plain, language.train(df)).collect())
+
+
 def test_short_documents_pass_the_language_stage(spark):
     rows = [(i, made_up_text(i, 40), "aa") for i in range(30)]
     # Made-up texts: short ones, ones without letters, and a long one of no language.
