@@ -1,9 +1,10 @@
 """Document rates that bring a corpus to target shares of its domains.
 
 A classifier trained on the labelled table gives every document a probability for each domain, so a
-document belongs to several domains in part. Rates start at 1 and are moved along the gradient of the
-squared gap between expected domain tokens and their targets, then projected to be nonnegative. The
-gradient has one number a domain, summed by the cluster; rates follow from it in place.
+document belongs to several domains in part. A document's rate is 1 less its probabilities times one
+step for each domain, or 0 if that is negative. Damped Gauss-Newton iterations find the steps that bring
+expected domain tokens nearest to their targets. Each needs only a few sums from the cluster; rates follow
+from the steps in place.
 """
 
 from __future__ import annotations
