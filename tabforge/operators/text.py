@@ -229,19 +229,26 @@ def wordpiece_encoder(spark, vocab: DataFrame):
 
 # ------------------------------------------------------------ WordPiece vocabulary learning
 
-def _initial_pieces(word: str) -> list[str]:
-    return [word[0]] + ["##" + c for c in word[1:]] if word else []
+def _initial_pieces(word: str, alphabet: set[str]) -> list[list[str]]:
+    """The word as single characters, parted where a character is not in the alphabet."""
+    runs: list[list[str]] = [[]]
+    for i, c in enumerate(word):
+        if c in alphabet:
+            runs[-1].append("##" + c if i else c)
+        else:
+            runs.append([])
+    return [run for run in runs if run]
 
 
 def learn_wordpiece(word_counts: DataFrame, vocab_size: int = 10_000, alphabet_size: int = 1000,
-                    min_frequency: int = 2, merges_per_round: int = 200,
-                    max_rounds: int = 500) -> list[str]:
+                    min_frequency: int = 2, merges_per_round: int = 200) -> list[str]:
     """Learn subword entries from (word, n) counts by rounds of distributed pair merges.
 
     Each round counts adjacent piece pairs over all words (one grouped aggregate), scores them
     by count(ab) / (count(a) * count(b)) and applies up to ``merges_per_round`` pairs whose
     pieces do not overlap, so many merges share one pass. Every learned entry occurs at least
-    ``min_frequency`` times as the corresponding part of a word.
+    ``min_frequency`` times as the corresponding part of a word. Rounds go on until the vocabulary
+    is full or no pair is left.
     """
     work_dir(word_counts.sparkSession)
     chars = (word_counts.select(F.explode(F.array_distinct(F.split("word", ""))).alias("c"), "n")
@@ -257,13 +264,10 @@ def learn_wordpiece(word_counts: DataFrame, vocab_size: int = 10_000, alphabet_s
 
     def init(batches):
         for pdf in batches:
-            ok = pdf["word"].map(lambda w: all(c in allowed for c in w))
-            sub = pdf[ok]
-            yield pd.DataFrame({"pieces": sub["word"].map(_initial_pieces), "n": sub["n"]})
+            runs = [(run, n) for w, n in zip(pdf["word"], pdf["n"]) for run in _initial_pieces(w, allowed)]
+            yield pd.DataFrame(runs, columns=["pieces", "n"])
     segs = words.mapInPandas(init, seg_schema).where(F.size("pieces") > 1).cache()
-    rounds = 0
-    while len(vocab) < vocab_size and rounds < max_rounds:
-        rounds += 1
+    while len(vocab) < vocab_size:
         pairs = segs.select("n", F.explode(F.arrays_zip(
             F.slice("pieces", 1, F.size("pieces") - 1).alias("a"),
             F.slice("pieces", 2, F.size("pieces")).alias("b"))).alias("p")).select(

@@ -275,3 +275,11 @@ def test_boosting_stops_after_the_first_gap_without_gain():
     errors = [5.0, 4.0, 4.5, 4.0, 4.2, 1.0]
     assert stopping_round(errors, 3) == 5
     assert stopping_round(errors, 4) is None
+
+
+def test_wordpiece_learns_beside_rare_characters(spark):
+    from tabforge.operators.text import learn_wordpiece
+    words = spark.createDataFrame([("kato\u20ac", 1), ("kato\u2603", 1), ("\u20aclumi", 1), ("\u2603lumi", 1)], "word string, n long")
+    vocab = learn_wordpiece(words.where("word like 'kato%'"), vocab_size=100)
+    assert "kato" in vocab and "\u20ac" not in vocab
+    assert "##lumi" in learn_wordpiece(words.where("word like '%lumi'"), vocab_size=100)
