@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.llm import language, toxicity, warc
+from tabforge.llm import clustering, language, merkle, toxicity, warc
 from tabforge.llm.decontamination import contamination
 from tabforge.llm.fingerprints import successive_fingerprints
 from tabforge.llm.licenses import license_scan
 from tabforge.llm.mixing import mix
+from tabforge.llm.product_search import highest_products
 from tabforge.llm.similarity_join import similarity_components
+from tabforge.llm.storage import saved
 from tabforge.llm.url_filter import Rule, judge_urls
+from tabforge.llm.vectors import whole_vectors
 from tabforge.llm.wrappers import extract_text
 from tabforge.sources.tables import read_table
 
@@ -102,3 +105,42 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose runs of four words agree to 85 hundredths or more."""
     found = similarity_components(read_table(spark, root, "documents"), shingle_words=4, percent=85)
     return found.withColumnRenamed("component", "component_id")
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle tree over all documents, by source, and whether each document still leads to its root.
+
+    To show what the manifest detects, documents whose id has an even CRC-32 lose their line breaks before they are
+    checked; ``verified`` is false for those that had any.
+    """
+    docs = read_table(spark, root, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    altered = F.when(fold(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    rows = docs.select(*fields, "text", merkle.row_digest(*map(F.col, fields), altered).alias("seen_leaf"))
+    leaf = merkle.row_digest(*map(F.col, fields), F.col("text"))
+    signed = merkle.manifest(rows, leaf, group="source", order="doc_id", keep=["doc_id", "seen_leaf"])
+    folded = merkle.fold(F.col("seen_leaf"), F.col("proof"))
+    return (signed.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_text(F.col("proof")), 256)
+                          .alias("proof_sha256"), folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight exact k-means clusters of the embeddings after ten rounds, with their inertia."""
+    vectors = saved(whole_vectors(read_table(spark, root, "embeddings"), "vec_id", "embedding", 1024, length=64), "vectors")
+    first = vectors.orderBy(F.sha2(F.concat(F.lit("3:"), F.col("id").cast("string")), 256).asc_nulls_last(), "v").limit(8)
+    assigned, centroids = clustering.cluster(vectors, [row.v for row in first.collect()], rounds=10)
+    assigned = saved(assigned, "assigned")
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.crossJoin(sums.agg(F.sum("cluster_inertia").alias("inertia")))
+    digests = F.array(*[F.sha2(F.lit(",".join(map(str, c))), 256) for c in centroids])
+    return (assigned.join(F.broadcast(sums), "cluster")
+            .select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                    F.get(digests, F.col("cluster")).cast("string").alias("centroid_sha256")))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five embeddings with the highest inner products for every fiftieth one."""
+    vectors = whole_vectors(read_table(spark, root, "embeddings"), "vec_id", "embedding", 256)
+    found = highest_products(vectors, F.col("id") % 50 == 0, k=5)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
