@@ -85,3 +85,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under a fresh folder of the work folder and read back.
+
+    Unlike a checkpoint it computes ``df`` only once, and later reads skip unused columns.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
