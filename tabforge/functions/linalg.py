@@ -37,6 +37,11 @@ class Moments:
         m = self.mean()
         return self.gram - self.n * np.outer(m, m)
 
+    def spread(self) -> np.ndarray:
+        """Standard deviation of each column; exactly 0 where only rounding keeps a constant from it."""
+        variance = np.clip(np.diag(self.centred()), 0, None) / self.n
+        return np.sqrt(np.where(variance > 1e-12 * np.diag(self.gram) / self.n, variance, 0.0))
+
     def index(self, cols: list[str] | str):
         if isinstance(cols, str):
             return self.names.index(cols)

@@ -322,11 +322,39 @@ def learn_wordpiece(word_counts: DataFrame, vocab_size: int = 10_000, alphabet_s
 
 # ------------------------------------------------------------------------- gazetteer matching
 
-def _escape(s: str) -> str:
-    return "".join("\\" + c if not c.isalnum() and c != " " else c for c in s)
+BROADCAST_PHRASES = 200_000
+_PIECE = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]"  # a run of letters and digits, or any other character
 
 
-def mention_pattern(phrases: list[str]) -> str:
-    """Leftmost-longest, boundary-checked alternation of exact phrases."""
-    alts = "|".join(_escape(p) for p in sorted(set(phrases), key=lambda p: (-len(p), p)))
-    return rf"(?<![\p{{L}}\p{{N}}])(?:{alts})(?![\p{{L}}\p{{N}}])"
+def _pieces(col: Column) -> Column:
+    return F.regexp_extract_all(col, F.lit(_PIECE), 0)
+
+
+def phrase_mentions(texts: DataFrame, key: str, text_col: str, phrases: DataFrame, phrase_col: str) -> DataFrame:
+    """(key, mention) for every occurrence of a phrase in a text, exact and with no letter or digit beside it.
+
+    From left to right the longest phrase at each place wins, and matched characters are not used again.
+    Phrases and texts are cut into the same pieces. Where a piece begins some phrase, the runs of as many pieces as
+    such phrases have are joined to the phrases; these are never collected. NULL and empty texts or phrases
+    match nothing.
+    """
+    listed = (phrases.select(F.col(phrase_col).alias("mention")).where("mention <> ''").distinct()
+              .withColumn("parts", _pieces(F.col("mention"))))
+    starts = listed.groupBy(F.get("parts", F.lit(0)).alias("start")).agg(F.collect_set(F.size("parts")).alias("sizes"))
+    places = texts.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
+                          _pieces(F.col(text_col)).alias("pieces")).select("*", F.posexplode("pieces").alias("at", "start"))
+    runs = (places.join(maybe_broadcast(starts), "start").select("row", "key", "at", "pieces", F.explode("sizes").alias("size"))
+            .select("row", "key", "at", "size", F.array_join(F.slice("pieces", F.col("at") + 1, F.col("size")), "").alias("mention"),
+                    F.concat_ws("", F.get("pieces", F.col("at") - 1), F.get("pieces", F.col("at") + F.col("size"))).alias("beside")))
+    found = (runs.where(~F.col("beside").rlike(r"[\p{L}\p{N}]"))
+             .join(maybe_broadcast(listed.select("mention"), BROADCAST_PHRASES), "mention"))
+
+    def take(state: Column, hit: Column) -> Column:
+        free = hit["at"] >= state["next"]
+        return F.when(free, F.struct((hit["at"] - hit["longer"]).alias("next"),
+                                     F.concat(state["kept"], F.array(hit["mention"])).alias("kept"))).otherwise(state)
+
+    hits = F.array_sort(F.collect_list(F.struct("at", (-F.col("size")).alias("longer"), "mention")))
+    none = F.struct(F.lit(0).alias("next"), F.expr("cast(array() as array<string>)").alias("kept"))
+    return (found.groupBy("row", "key").agg(hits.alias("hits"))
+            .select(F.col("key").alias(key), F.explode(F.aggregate("hits", none, take)["kept"]).alias("mention")))

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.linalg import elastic_net, linear_predict, moments, ridge
@@ -45,6 +45,29 @@ def normalize_categories(spark: SparkSession, root: str) -> DataFrame:
     return normalized(_cars(spark, root)).select("id", "fuel_type")
 
 
+_NUMBER = r"([0-9]+(?:\.[0-9]+)?)"
+_WHOLE = r"(?<![0-9])(?<![0-9]\.)([0-9]+)"
+_SPACE = r"[\s\p{Z}]*"
+_END = r"(?![\p{L}\p{N}])"
+
+
+def _figure(text: str, pattern: str, kind: str) -> Column:
+    """First group of the first match, ignoring case; NULL without a match or if it doesn't fit ``kind``."""
+    found = F.regexp_extract(text, f"(?i){pattern}", 1)
+    return F.nullif(found, F.lit("")).try_cast(kind)
+
+
+def vehicle_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Power, displacement, cylinders, battery size and gears that a listing's texts state."""
+    cylinders = F.coalesce(_figure("engine", _WHOLE + _SPACE + "Cylinder" + _END, "int"),
+                           _figure("engine", r"(?<![\p{L}\p{N}])V([0-9]+)", "int"))
+    return read_table(spark, root, "car_listings").select(
+        "id", _figure("engine", _NUMBER + _SPACE + "HP" + _END, "double").alias("horsepower"),
+        _figure("engine", _NUMBER + _SPACE + "L" + _END, "double").alias("litres"), cylinders.alias("cylinders"),
+        _figure("engine", _NUMBER + _SPACE + "kWh" + _END, "double").alias("battery_kwh"),
+        _figure("transmission", _WHOLE + _SPACE + "-Speed" + _END, "int").alias("gears"))
+
+
 def filled(df: DataFrame) -> DataFrame:
     return clean.fill_text(normalized(df), TEXT, FILL)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import safe_div
 from ..operators import clean, encode, profile, schema, split
 from ..session import data_tag, fresh_path, output_path
+from ..sources.stores import exists
 from ..sources.tables import SCHEMAS, read_table, table_path
 
 NUMERIC = ["person_age", "person_income", "person_emp_length", "loan_amnt", "loan_int_rate",
@@ -418,13 +419,13 @@ def credit_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_scoring_model(spark: SparkSession, root: str):
+    """The saved scoring model. :func:`credit_scoring` trains it if none was ever saved; a saved model that
+    can't be loaded raises an error."""
     from pyspark.ml import PipelineModel
     path = output_path(spark, "loans", "scoring", data_tag(spark, root), "model")
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not exists(spark, path):
         credit_scoring(spark, root)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def batch_score(spark: SparkSession, root: str) -> DataFrame:

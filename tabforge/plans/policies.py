@@ -197,6 +197,20 @@ def predict_premium(model: PipelineModel, df: DataFrame) -> DataFrame:
                       .alias("prediction"))
 
 
+def model_store(spark: SparkSession, root: str) -> DataFrame:
+    """Every policy priced by a model and by the same model saved and loaded again, both from the raw columns."""
+    policies = _policies(spark, root)
+    fitted, _ = fit_premium_model(_priced(policies))
+    path = fresh_path(spark, "policies", "stored_model")
+    fitted.write().save(path)
+    loaded = PipelineModel.load(path)
+    raw = policies.withColumn("raw", F.struct(*policies.columns))
+    first = predict_premium(fitted, raw).select("raw.*", F.col("prediction").alias("fitted_prediction"))
+    return predict_premium(loaded, first).select(
+        "id", "fitted_prediction", F.col("prediction").alias("loaded_prediction"),
+        (F.col("fitted_prediction") == F.col("prediction")).alias("identical"))
+
+
 def _holdout(spark, root):
     df = _priced(_policies(spark, root))
     parts = split.random_split(df, "id", 0.2, SEED).cache()
@@ -418,7 +432,7 @@ def pca_sweep(spark: SparkSession, root: str) -> DataFrame:
     m = moments(train, [*NUMERIC, TARGET])
     cov = m.centred() / m.n
     p = len(NUMERIC)
-    sd = np.sqrt(np.clip(np.diag(cov)[:p], 0, None))
+    sd = m.spread()[:p]
     keep = [i for i in range(p) if sd[i] > 0]
     mu = m.mean()
     czz = cov[np.ix_(keep, keep)] / np.outer(sd[keep], sd[keep])

@@ -172,16 +172,8 @@ def sentiment_labels(spark: SparkSession, root: str) -> DataFrame:
 def entity_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Gazetteer mentions (exact, boundary-checked, leftmost-longest) grouped by label."""
     gaz = read_table(spark, root, "entity_gazetteer")
-    phrases = [r["phrase"] for r in gaz.select("phrase").distinct().collect()]
-    if not phrases:
-        return spark.createDataFrame([], "label string, mention string, n_mentions bigint, "
-                                         "n_reviews bigint")
-    pattern = text.mention_pattern(phrases)
-    found = _reviews(spark, root).select(
-        "review_id", F.explode(F.regexp_extract_all(F.col("text"), F.lit(pattern), 0))
-        .alias("mention"))
-    labelled = found.join(F.broadcast(gaz.select(F.col("phrase").alias("mention"), "label")),
-                          "mention")
+    found = text.phrase_mentions(_reviews(spark, root), "review_id", "text", gaz, "phrase")
+    labelled = found.join(gaz.select(F.col("phrase").alias("mention"), "label").distinct(), "mention")
     return labelled.groupBy("label", "mention").agg(
         F.count(F.lit(1)).alias("n_mentions"),
         F.count_distinct("review_id").alias("n_reviews"))

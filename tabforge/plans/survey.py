@@ -73,7 +73,7 @@ def _pca(df: DataFrame, features: list[str]):
     """Standardised covariance eigen-decomposition from one moments pass (constants dropped)."""
     m = moments(df, features)
     cov = m.centred() / m.n
-    sd = np.sqrt(np.clip(np.diag(cov), 0, None))
+    sd = m.spread()
     keep = [i for i in range(len(features)) if sd[i] > 0]
     names = [features[i] for i in keep]
     corr = cov[np.ix_(keep, keep)] / np.outer(sd[keep], sd[keep])

@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.linalg import moments, pearson
@@ -22,6 +22,7 @@ from ..operators import metrics, profile, split
 from ..operators.fitted import FittedTransform
 from ..operators.impute import bayes_solver, chained_impute
 from ..session import data_tag, fresh_path, output_path
+from ..sources.stores import exists
 from ..sources.tables import read_table
 
 AMOUNTS = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
@@ -145,6 +146,35 @@ def vif(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, vif double")
 
 
+def payee_history(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """What each transfer's payee received in the ``hours`` before it: transfers, amount and distinct payers.
+
+    Transfers are first added up by payee and hour, so a busy payee is a few hundred rows. A payer counts
+    from the hour after a transfer until ``hours`` later, or until the payer's next transfer takes over, so
+    running sums of payers who enter and leave give the distinct number. Transfers without a payee or step
+    have no history.
+    """
+    sent = deliveries(spark, root)
+    known = sent.where("nameDest is not null and step is not null")
+    totals = known.groupBy("nameDest", "step").agg(F.count("*").alias("n"), F.sum("amount").alias("total"))
+    turns = known.where("nameOrig is not null").select("nameDest", "nameOrig", "step").distinct()
+    again = F.lead("step").over(Window.partitionBy("nameDest", "nameOrig").orderBy("step"))
+    until = F.least(F.col("step") + hours, F.coalesce(again, F.col("step") + hours))
+    payers = turns.withColumn("until", until).select("nameDest", F.inline(F.array(
+        F.struct((F.col("step") + 1).alias("step"), F.lit(1).alias("change")),
+        F.struct((F.col("until") + 1).alias("step"), F.lit(-1).alias("change")))))
+    payers = payers.groupBy("nameDest", "step").agg(F.sum("change").alias("change"))
+    by_hour = Window.partitionBy("nameDest").orderBy("step")
+    before = by_hour.rangeBetween(-hours, -1)
+    history = totals.join(payers, ["nameDest", "step"], "full").select(
+        "nameDest", "step", "n", F.sum("n").over(before).alias("n_received"),
+        F.sum("total").over(before).alias("amount_received"),
+        F.sum("change").over(by_hour.rangeBetween(Window.unboundedPreceding, 0)).alias("n_payers"))
+    return (sent.select("txn_id", "nameDest", "step").join(history.where("n is not null").drop("n"), ["nameDest", "step"], "left")
+            .select("txn_id", *[F.coalesce(c, F.lit(0)).cast(kind).alias(c) for c, kind in (
+                ("n_received", "long"), ("amount_received", "double"), ("n_payers", "long"))]))
+
+
 def fit_zero_imputer(train: DataFrame) -> tuple[DataFrame, FittedTransform]:
     """Chained Bayesian ridge over the amount columns that hold zeros; zeros count as missing."""
     zeros = train.agg(*[F.count_if(F.col(c) == 0).alias(c) for c in AMOUNTS]).first()
@@ -245,13 +275,12 @@ def fraud_screening(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_fraud_model(spark: SparkSession, root: str) -> PipelineModel:
-    """The saved screening model; trained once by :func:`fraud_screening` when absent."""
+    """The saved screening model. :func:`fraud_screening` trains it if none was ever saved; a saved model
+    that can't be loaded raises an error."""
     path = output_path(spark, *MODEL_DIR, data_tag(spark, root))
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not exists(spark, path):
         fraud_screening(spark, root)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 # ------------------------------------------------------- SQL checks (run by the tests in DuckDB)
@@ -289,6 +318,13 @@ ZERO_SHARE_SQL = "\nUNION ALL\n".join(
     f"COUNT(*) FILTER ({c} = 0) > 0 AS has_zero FROM {_DELIVERIES}"
     for c in ["step", *AMOUNTS])
 
+PAYEE_HISTORY_SQL = f"""
+WITH d AS {_DELIVERIES}
+SELECT t.txn_id, COUNT(e.txn_id) AS n_received, COALESCE(SUM(e.amount), 0.0) AS amount_received,
+       COUNT(DISTINCT e.nameOrig) AS n_payers
+FROM d t LEFT JOIN d e ON e.nameDest = t.nameDest AND e.step BETWEEN t.step - 24 AND t.step - 1
+GROUP BY t.txn_id"""
+
 DRAIN_DECISION_SQL = f"""
 SELECT txn_id, s AS score, CAST(s >= 0.5 AS INTEGER) AS decision
 FROM (SELECT txn_id, CASE WHEN amount + oldbalanceOrg = 0 THEN 0.0

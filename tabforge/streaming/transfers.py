@@ -14,7 +14,7 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..ml_vectors import first_probability
@@ -40,13 +40,18 @@ def transfer_stream(spark: SparkSession, source: str,
     return reader.parquet(source)
 
 
+def _utc_day(time: str) -> Column:
+    """Day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+
+
 def new_deliveries(batch: DataFrame, batch_id: int, taken: str) -> DataFrame:
     """Rows of ``batch`` with a txn_id that no other batch in the table ``taken`` has, one each; their
     ids are added to that table. Rows without a txn_id count as one delivery per batch."""
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(["txn_id"]).withColumn("arrived", F.to_date("ingested_at"))
+    fresh = batch.dropDuplicates(["txn_id"]).withColumn("arrived", _utc_day("ingested_at"))
     if exists(spark, taken):
-        dates = [r[0] for r in batch.select(F.to_date("ingested_at")).distinct().collect()]
+        dates = [r[0] for r in batch.select(_utc_day("ingested_at")).distinct().collect()]
         known = (spark.read.schema("txn_id long, batch_id long, arrived date").parquet(taken)
                  .where((F.col("batch_id") != batch_id) &
                         (F.col("arrived").isin([d for d in dates if d]) | F.col("arrived").isNull())))

@@ -5,9 +5,11 @@ repeated rows and ties.
 """
 
 import math
+import re
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tabforge.functions.linalg import elastic_net, moments, ridge
@@ -198,12 +200,20 @@ def test_wordpiece_greedy_longest_match():
     assert text.wordpiece_ids("unaffable", {**vocab, "una": 8}) == [1]
 
 
-def test_mention_pattern_is_leftmost_longest(spark):
-    df = spark.createDataFrame([("Port Cassick fair, the first ten minutes, first!",)],
-                               "t string")
-    pat = text.mention_pattern(["Port Cassick", "first", "the first ten minutes"])
-    got = df.select(F.regexp_extract_all("t", F.lit(pat), 0).alias("m")).first().m
-    assert got == ["Port Cassick", "the first ten minutes", "first"]
+def test_phrase_mentions_are_leftmost_longest(spark, monkeypatch):
+    # Made-up phrases and texts with symbols at either end, repeats, overlaps and gaps.
+    phrases = ["Port Cassick", "first", "the first ten minutes", "ten", "minutes first", "$5", "5%", "é", "a  b", ".", None, ""]
+    texts = ["Port Cassick fair, the first ten minutes, first!", "firsts first.first xfirst", "$5% cost$5 5%", None, "",
+             "the first ten minutes first", "É é éa a  b a b", "ten\nten\tten中 中 ten"] + ["first " * 3000]
+    pattern = "|".join(re.escape(p) for p in sorted(filter(None, phrases), key=len, reverse=True))
+    bounded = regex.compile(r"(?<![\p{L}\p{N}])(?:" + pattern + r")(?![\p{L}\p{N}])")
+    want = sorted((1, hit) for t in texts for hit in bounded.findall(t or ""))
+    df = spark.createDataFrame([(1, t) for t in texts], "id long, t string")
+    listed = spark.createDataFrame([(p,) for p in phrases + phrases[:2]], "phrase string")
+    for limit in (text.BROADCAST_PHRASES, 2):
+        monkeypatch.setattr(text, "BROADCAST_PHRASES", limit)
+        assert sorted(map(tuple, text.phrase_mentions(df, "id", "t", listed, "phrase").collect())) == want
+    assert text.phrase_mentions(df, "id", "t", listed.limit(0), "phrase").collect() == []
 
 
 def test_approx_knn_recall_and_true_distances(spark):

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tabforge.plans import cars, loans, policies, reviews, survey, transfers, trials
+from tabforge.plans import cars, inspection, loan_sources, loans, policies, reviews, survey, transfers, trials
 
 from .oracle import assert_same, duck
 
@@ -40,6 +40,10 @@ CASES = [
     ("optimization_history", trials.optimization_history, trials.RUNNING_BEST_SQL),
     ("trial_store_resume", trials.trial_store_resume, trials.UNFINISHED_TRIALS_SQL),
     ("sentiment_labels", reviews.sentiment_labels, reviews.PUNCTUATION_SCORE_SQL),
+    ("metric_pivot", inspection.metric_pivot, inspection.METRIC_PIVOT_SQL),
+    ("select_by_keys", inspection.select_by_keys, inspection.HOLDOUT_PARTS_SQL),
+    ("payee_history", transfers.payee_history, transfers.PAYEE_HISTORY_SQL),
+    ("loan_drift_report", loan_sources.loan_drift_report, loan_sources.LOAN_DRIFT_SQL),
     ("training_batches", reviews.training_batches, reviews.REVIEW_BATCHES_SQL),
 ]
 
