@@ -9,14 +9,15 @@ import math
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.linalg import elastic_net, linear_predict, moments, ridge
 from ..operators import clean, encode, metrics, profile, split
 from ..operators.fitted import FittedTransform
-from ..session import fresh_path
+from ..operators.models import support_vector_regression
+from ..session import fresh_path, stored
 from ..sources.tables import read_table
 
 TEXT = ["brand", "model", "fuel_type", "engine", "transmission", "ext_col", "int_col",
@@ -244,18 +245,19 @@ def random_fourier(features: list[str], n: int, gamma: float, seed: int):
         + F.element_at(shifts, j + 1)) * F.lit(scale))
 
 
+PRICE_BAND = 0.1  # log prices this far off cost nothing
+
+
 def _kernel_model(train: DataFrame, features: list[str] = PREP_FEATURES, n_rff: int = 100,
                   gamma: float = 0.2):
-    """Kernel-style regressor: random Fourier features of the RBF kernel, then an L2-penalised
-    linear fit of log1p(price) by MLlib's distributed normal-equation solver."""
-    from pyspark.ml.functions import array_to_vector
-    rff = array_to_vector(random_fourier(features, n_rff, gamma, SEED)).alias("features")
-    lr = LinearRegression(labelCol="y", featuresCol="features", regParam=0.01, solver="normal")
-    model = lr.fit(train.select(rff, F.log1p(F.col("price").cast("double")).alias("y")))
+    """Support-vector regressor of log1p(price) on random Fourier features of the RBF kernel."""
+    rff = random_fourier(features, n_rff, gamma, SEED)
+    known = stored(train.select(rff.alias("z"), F.log1p(F.col("price").cast("double")).alias("y")), "kernel_features")
+    b, w = support_vector_regression(known, [F.get("z", F.lit(i)) for i in range(n_rff)], F.col("y"), PRICE_BAND, l2=1.0)
 
     def predict(d: DataFrame) -> DataFrame:
-        out = model.transform(d.select("*", rff))
-        return out.select(*d.columns, F.expm1("prediction").alias("prediction"))
+        dot = F.aggregate(F.zip_with(rff, F.lit(w.tolist()), lambda x, v: x * v), F.lit(b), lambda s, v: s + v)
+        return d.select("*", F.expm1(dot).alias("prediction"))
     return predict
 
 

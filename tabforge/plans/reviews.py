@@ -261,9 +261,10 @@ def learned_vocab(spark: SparkSession, train_tokens: DataFrame, location: str,
     return spark.read.parquet(f"{location}/vocab")
 
 
-def wordpiece_vocab(spark: SparkSession, root: str) -> DataFrame:
+def wordpiece_vocab(spark: SparkSession, root: str, force: bool = False) -> DataFrame:
+    """Subword vocabulary of the labelled reviews; learned once for each state of the data unless ``force``."""
     tok = _tokens(_reviews(spark, root)).where(F.col("label").isNotNull())
-    return learned_vocab(spark, tok, output_path(spark, "reviews", "wordpiece"), force=True)
+    return learned_vocab(spark, tok, output_path(spark, "reviews", "wordpiece", data_tag(spark, root)), force=force)
 
 
 def review_sentiment(spark: SparkSession, root: str) -> DataFrame:

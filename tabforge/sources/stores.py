@@ -9,7 +9,6 @@ rebuilt.
 
 from __future__ import annotations
 
-import threading
 import uuid
 from collections.abc import Callable
 
@@ -17,19 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class TrialLog:
-    """Append-only log of search trials at ``path`` (one Parquet file per append)."""
+    """Append-only log of search trials at ``path`` (one Parquet file per append).
+
+    Any number of searches, on any machines, can append at once: each writes its rows aside and then renames
+    the finished file into the log under a name of its own.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
-        self._lock = threading.Lock()
 
     def append(self, rows: list[tuple]) -> None:
-        """Append rows; appends from concurrent trials in one process are serialised, since
-        two writers appending to one folder at once would share a staging directory."""
-        if rows:
-            with self._lock:
-                self.spark.createDataFrame(rows, self.schema).coalesce(1).write \
-                    .mode("append").parquet(self.path)
+        """Publish ``rows`` together: readers see all of them or none."""
+        if not rows:
+            return
+        name = uuid.uuid4().hex
+        aside = f"{self.path}/_writing-{name}"  # readers skip names that begin with an underscore
+        self.spark.createDataFrame(rows, self.schema).coalesce(1).write.parquet(aside)
+        fs, folder = hadoop_fs(self.spark, aside)
+        written, = [f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith("part-")]
+        if not fs.rename(written, hadoop_fs(self.spark, f"{self.path}/{name}.parquet")[1]):
+            raise OSError(f"could not publish {written} in {self.path}")
+        fs.delete(folder, True)
 
     def read(self) -> DataFrame:
         """All rows logged so far; none if nothing was. A damaged log raises an error."""
