@@ -6,7 +6,7 @@ do are compared in full. All orders put tokens seen in many documents last, whic
 that many documents share out of the prefixes.
 
 Documents with equal sets form one class and are never paired with each other. Within the other
-groups only links to two members are looked up first; parts that those links did not connect are then
+groups only links to two members each are looked up first; parts that those links did not connect are then
 compared by short signatures, and only pairs that can be similar are compared in full.
 """
 
@@ -25,7 +25,7 @@ from tabforge.llm.words import WHITE_SPACE, WordHasher, distinct, mix, shingle_s
 
 ORDERS = 2
 FREQUENT_TOKENS = 1 << 18
-TOKEN_GROUPS = 3_000_000  # so many are broadcast, about 24 bytes each
+TOKEN_GROUPS = 4_000_000  # so many are broadcast, 8 bytes each
 PARITY_BITS = 1024
 GROUP_ROWS = 2000
 BLOCK_ROWS = 1000
@@ -121,11 +121,37 @@ def _prefixes(docs: DataFrame, shingle_words: int, percent: int, orders: int) ->
 
 
 def _shared(sketches: DataFrame, order: int) -> DataFrame:
-    """(key, token, low, high): prefix tokens that several classes have, and two of those classes."""
-    tokens = sketches.where("n > 0").select("key", F.explode(f"prefix{order}").alias("token"))
-    groups = saved(tokens.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-                   .where("low < high"), "token-groups")
-    return saved(tokens.join(broadcast_if_small(groups, TOKEN_GROUPS), "token").distinct(), "shared-tokens")
+    """(key, token): the prefix tokens that several classes have.
+
+    Most tokens have one class. The others are sent to all tasks as plain numbers while they are few enough, so that
+    only they are shuffled again.
+    """
+    prefixes = sketches.where("n > 0").select("key", F.col(f"prefix{order}").alias("tokens"))
+    single = prefixes.select("key", F.explode("tokens").alias("token"))
+    groups = saved(single.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+                   .where("low < high").select("token"), "token-groups")
+    if groups.limit(TOKEN_GROUPS + 1).count() > TOKEN_GROUPS:
+        return saved(single.join(groups, "token").distinct(), "shared-tokens")
+    several = sketches.sparkSession.sparkContext.broadcast(np.sort(groups.toPandas()["token"].to_numpy(np.int64)))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = several.value
+        for batch in batches if len(known) else ():
+            lists = batch.column(1)
+            tokens = lists.flatten().to_numpy()
+            found = known[np.minimum(np.searchsorted(known, tokens), len(known) - 1)] == tokens
+            keys = np.repeat(batch.column(0).to_numpy(), np.diff(lists.offsets.to_numpy()))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[found]), pa.array(tokens[found])], ["key", "token"])
+
+    return saved(prefixes.mapInArrow(keep, "key long, token long").distinct(), "shared-tokens")
+
+
+def _likely_partners(near: DataFrame) -> DataFrame:
+    """For each class two others, (a, b): the smallest and the largest member that its tokens have most often."""
+    ends = near.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    often = [F.mode(F.when(F.col(end) != F.col("key"), F.col(end)), True) for end in ("low", "high")]
+    partners = near.join(ends, "token").groupBy("key").agg(F.array(*often).alias("partners"))
+    return partners.select(F.col("key").alias("a"), F.explode("partners").alias("b")).where("b is not null")
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -164,7 +190,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame, shingle_word
 
 def _across_parts(apart: DataFrame, classes: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs (a, b) of classes that share a token but no part and may be similar by their parities; with
-    ``nearest``, only the likeliest partner of each class for each token.
+    ``nearest``, only the likeliest partners of each class for each token. A class without any then has none at all.
 
     Members of a token are dealt into groups of about GROUP_ROWS and every two groups meet in one
     task, so no task holds all members of a common token.
@@ -194,7 +220,8 @@ def _across_parts(apart: DataFrame, classes: DataFrame, percent: int, nearest: b
                 near = (part[x] != part[right]) & ((100 + percent) * differ <= (100 - percent) * (n[x] + n[right]))
                 if nearest and near.any():
                     apart_by = np.where(near, differ / (n[x] + n[right]), np.inf)
-                    near &= np.arange(len(right)) == apart_by.argmin(axis=1)[:, None]
+                    first = np.arange(len(right)) == apart_by.argmin(axis=1)[:, None]
+                    near &= first | (np.arange(len(x))[:, None] == apart_by.argmin(axis=0))
                 at_left, at_right = np.nonzero(near)
                 found_a.append(key[x[at_left, 0]])
                 found_b.append(key[right[at_right]])
@@ -238,7 +265,7 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
         return pairs
 
     near = shared[0]
-    tested = saved(candidates(near.select(F.col("key").alias("a"), F.explode(F.array("low", "high")).alias("b"))), "candidates")
+    tested = saved(candidates(_likely_partners(near)), "candidates")
     links = saved(_similar(tested, docs, classes, shingle_words, percent), "links")
 
     # Parts that likely partners connect need no more pairs; what is still apart is compared in full.
@@ -247,10 +274,17 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
         placed = saved(near.join(parts.withColumnRenamed("node", "key"), "key", "left")
                        .select("key", "token", F.coalesce("root", "key").alias("part")), "placed")
         split = placed.groupBy("token").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("token")
-        apart = saved(placed.join(split, "token", "left_semi"), "apart")
+        apart = placed.join(split, "token", "left_semi")
+        if not nearest:
+            apart = apart.join(hopeful, "key", "left_semi")
+        apart = saved(apart, "apart")
         if apart.isEmpty():
             break
-        rest = candidates(_across_parts(apart, classes, percent, nearest))
+        rest = _across_parts(apart, classes, percent, nearest)
+        if nearest:
+            rest = saved(rest.distinct(), "likeliest")
+            hopeful = saved(rest.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "hopeful")
+        rest = candidates(rest)
         rest = saved(rest.join(tested, ["a", "b"], "left_anti"), "candidates")
         if rest.isEmpty():
             continue
