@@ -16,7 +16,8 @@ _WHOLE = frozenset(("html", "body"))
 # An opening tag ends these open elements first.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}, "tbody": {"tr", "td", "th", "thead"}}
-_DEEPEST = 60
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+_LONGEST_PLACE = 2000
 
 
 class Node:
@@ -32,8 +33,8 @@ class Node:
 
 
 def parse(source: str) -> Node:
-    """The tree of a page. Missing end tags are supplied, stray ones ignored; elements nested more than
-    _DEEPEST deep join their ancestor at that depth."""
+    """The tree of a page. Missing end tags are supplied, stray ones ignored. Ids of headings are no names: they
+    repeat the heading's text."""
     root = Node("#page")
     stack, at = [root], 0
 
@@ -60,14 +61,15 @@ def parse(source: str) -> Node:
             close({"p"}, frozenset({"article", "section", "div", "td", "li", "body", "blockquote", "aside"}))
         if tag in _ENDS:
             close(_ENDS[tag], frozenset({"ul", "ol", "dl", "table", "select"}))
-        names = tuple(sorted({word for _, value in _ATTRIBUTE.findall(rest)
+        names = tuple(sorted({word for attribute, value in _ATTRIBUTE.findall(rest)
+                              if tag not in _HEADINGS or attribute.lower() != "id"
                               for word in re.findall(r"[a-z]+", value.lower())})) if "=" in rest and tag not in _WHOLE else ()
         node = Node(tag, names)
         stack[-1].items.append(node)
         if tag in _RAW:
             stop = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(source, at)
             at = stop.end() if stop else len(source)
-        elif tag not in _VOID and not rest.endswith("/") and len(stack) < _DEEPEST:
+        elif tag not in _VOID and not rest.endswith("/"):
             stack.append(node)
     if at < len(source):
         stack[-1].items.append(source[at:])
@@ -77,7 +79,7 @@ def parse(source: str) -> Node:
 def blocks(node: Node, skip, place: str = "") -> list[tuple[str, str]]:
     """(place, text) of the blocks under ``node`` in page order: character references decoded, white space
     made single, trimmed. A place is the labels of the block elements from the page down, each after a
-    slash; ``place`` is that of ``node``. Elements for which ``skip(element, place around it)`` holds are
+    slash, as far as _LONGEST_PLACE characters; ``place`` is that of ``node``. Elements for which ``skip(element, place around it)`` holds are
     left out."""
     found, open_text = [], []
 
@@ -101,7 +103,7 @@ def blocks(node: Node, skip, place: str = "") -> list[tuple[str, str]]:
         else:
             if item.tag not in INLINE:
                 flush(place)
-                if item is not node:
+                if item is not node and len(place) < _LONGEST_PLACE:
                     place = f"{place}/{item.label}"
                 waiting.append((None, place))
             waiting.extend([(inner, place) for inner in reversed(item.items)])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.llm import clustering, language, merkle, toxicity, warc
@@ -132,7 +132,7 @@ def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
     assigned, centroids = clustering.cluster(vectors, [row.v for row in first.collect()], rounds=10)
     assigned = saved(assigned, "assigned")
     sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    sums = sums.crossJoin(sums.agg(F.sum("cluster_inertia").alias("inertia")))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))  # one row a cluster
     digests = F.array(*[F.sha2(F.lit(",".join(map(str, c))), 256) for c in centroids])
     return (assigned.join(F.broadcast(sums), "cluster")
             .select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",

@@ -25,6 +25,7 @@ from tabforge.session import fresh_path
 SMALLEST_REVISIT = 100
 READ_BYTES = 1 << 20
 LEVEL = 5
+HELD_BYTES = 32 << 20  # payloads read before they are passed on
 _GZIP = 16 + zlib.MAX_WBITS
 _LINE = "\r\n"
 _HTTP = f"HTTP/1.1 200 OK{_LINE}Content-Type: text/html; charset=utf-8{_LINE}{_LINE}"
@@ -139,7 +140,8 @@ def normalise_archives(spark, folder: str) -> DataFrame:
             store.move(f"{partial}.index", f"{out}/{name}.index.json")
             yield pd.DataFrame({"archive": [name], "bytes": [offset]})
 
-    written = files.repartition("path").mapInPandas(rewrite, "archive string, bytes long").agg(F.count("*")).first()[0]
+    archives = files.count()
+    written = files.repartition(max(1, archives), "path").mapInPandas(rewrite, "archive string, bytes long").agg(F.count("*")).first()[0]
     if not written:
         return spark.createDataFrame([], _INDEX)
     return spark.read.schema(_INDEX).option("pathGlobFilter", "*.index.json").json(target)
@@ -151,9 +153,14 @@ def read_records(index: DataFrame) -> DataFrame:
     NULL. A response whose payload does not have the digest in its head raises an error."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(zip(*rows), (pa.string(),) * 4 + (pa.int64(), pa.string(), pa.binary()))],
+                ["record_id", "uri", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"])
+
         opened, source = None, None
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for archive, offset, length in zip(*(c.to_pylist() for c in batch.columns)):
                 if archive != opened:
                     store, path = open_store(archive)
@@ -170,10 +177,12 @@ def read_records(index: DataFrame) -> DataFrame:
                 rows.append((fields["warc-record-id"][len("<urn:page:"):-1], fields.get("warc-target-uri"), fields["warc-type"],
                              refers and refers[len("<urn:page:"):-1], int(fields["warc-payload-length"]), digest,
                              payload if response else None))
+                held += len(payload)
+                if held > HELD_BYTES:
+                    yield packed(rows)
+                    rows, held = [], 0
             if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*rows), (pa.string(),) * 4 + (pa.int64(), pa.string(), pa.binary()))],
-                    ["record_id", "uri", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"])
+                yield packed(rows)
 
     return index.select("archive", "offset", "length").mapInArrow(
         read, "record_id string, uri string, record_type string, refers_to string, payload_bytes long, "

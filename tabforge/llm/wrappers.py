@@ -9,6 +9,7 @@ Menus, adverts, comments and the like vary too: they are known by their tags and
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -27,10 +28,14 @@ REFERENCE_PAGES = 6
 LEAST_AGREEING = 3
 
 # Elements that only arrange others. Those that hold running text are read whole, with their neighbours.
-CONTAINERS = frozenset("html body main article section div center table tbody tr td".split())
+CONTAINERS = frozenset("html body main article section div form center table tbody tr td".split())
+
+# Trees are aligned as far down as this; what lies deeper counts as text of the element there.
+DEEPEST_ALIGNED = 60
 
 # Elements and names that mark menus, headers, footers, sidebars, notices, adverts, forms and comments.
-SIDE_TAGS = frozenset("""nav header footer aside form script style head title noscript template iframe button select
+# Some sites put whole pages into a form, so that tag is judged by its text, as names are.
+SIDE_TAGS = frozenset("""nav header footer aside script style head title noscript template iframe button select
 textarea dialog menu svg""".split())
 SIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo banner menu nav navbar
 navigation breadcrumb breadcrumbs sidebar complementary cookie cookies consent gdpr notice notices alert popup modal
@@ -38,12 +43,15 @@ comment comments disqus respond share sharing social related newsletter subscrib
 login signup search""".split())
 
 
+HEADING = re.compile(r"/h[1-6](\.[^/]*)?$")
+
 # Tags and names of elements that hold the content.
 CONTENT_NAMES = frozenset("article main content".split())
 
 
 def has_side_name(label: str) -> bool:
-    return not SIDE_NAMES.isdisjoint(label.split(".")[1:])
+    tag, *names = label.split(".")
+    return tag == "form" or not SIDE_NAMES.isdisjoint(names)
 
 
 @dataclass
@@ -59,7 +67,7 @@ class Wrapper:
     template: list[str] = field(default_factory=list)
 
     def is_side(self, node: Node, place: str) -> bool:
-        return node.tag in SIDE_TAGS or (not SIDE_NAMES.isdisjoint(node.names) and f"{place}/{node.label}" not in self.spared)
+        return node.tag in SIDE_TAGS or (has_side_name(node.label) and f"{place}/{node.label}" not in self.spared)
 
 
 @dataclass
@@ -82,8 +90,11 @@ class Slot:
             part.vary()
 
 
-def outline(label: str, nodes: list[Node]) -> Slot:
+def outline(label: str, nodes: list[Node], depth: int = 0) -> Slot:
     """The element tree with repeated neighbours joined; elements with side tags are left out."""
+    if depth == DEEPEST_ALIGNED:
+        inner = [text for n in nodes for _, text in blocks(n, lambda node, _: node.tag in SIDE_TAGS)]
+        return Slot(label, " ".join(inner), len(nodes) > 1)
     slot = Slot(label, " ".join(" ".join(i.split()) for n in nodes for i in n.items if isinstance(i, str)).strip(),
                 len(nodes) > 1)
     groups: list[tuple[str, list[Node]]] = []
@@ -93,7 +104,7 @@ def outline(label: str, nodes: list[Node]) -> Slot:
                 if not groups or groups[-1][0] != item.label:
                     groups.append((item.label, []))
                 groups[-1][1].append(item)
-    slot.parts = [outline(*group) for group in groups]
+    slot.parts = [outline(*group, depth + 1) for group in groups]
     return slot
 
 
@@ -163,7 +174,8 @@ def drop_sides(slot: Slot, total: int, place: str = "", elsewhere: bool = False)
 
 
 def template_blocks(pages: list[list[tuple[str, str]]]) -> list[str]:
-    """Blocks that stand on all pages that have the element around them."""
+    """Blocks that stand on all pages that have the element around them. Headings stay: articles of one kind often
+    share theirs."""
     different = {tuple(page): page for page in pages}.values()
     standing = Counter(key for page in different for key in {f"{place}\n{text}" for place, text in page})
     around: Counter[str] = Counter()
@@ -171,7 +183,7 @@ def template_blocks(pages: list[list[tuple[str, str]]]) -> list[str]:
         places = {place for place, _ in page}
         around.update({place[:i] for place in places for i, c in enumerate(place) if c == "/"})
     return sorted(key for key, n in standing.items()
-                  if n >= LEAST_AGREEING and n == around[key.partition("\n")[0].rpartition("/")[0]])
+                  if n >= LEAST_AGREEING and not HEADING.search(key.partition("\n")[0]) and n == around[key.partition("\n")[0].rpartition("/")[0]])
 
 
 def induce(pages: list[str]) -> Wrapper:

@@ -52,6 +52,36 @@ def test_repeated_notices_go_and_named_layouts_stay(spark):
     assert got[20].split("\n") == ["Title 20", "All rights reserved.", made_up_text(20, 60), "Share this page", "Written by Author 20"]
 
 
+def test_forms_headings_and_deep_menus(spark):
+    def in_form(i):
+        return (f"<body><form id='aspnetForm'><div class='menu'>Home {i}</div><div><h1>Title {i}</h1><p>{made_up_text(i, 60)}</p></div></form>"
+                f"<form class='find'>Find {i}</form></body>")
+
+    def with_headings(i):
+        return (f"<body><article><h1>Title {i}</h1><h2 id='related-work'>Related work {i}</h2><p>{made_up_text(i, 60)}</p>"
+                f"<h2>Summary</h2><p>End {i}</p></article></body>")
+
+    def deep(i):
+        return f"<body>{'<div>' * 90}<nav>Home {i}</nav><p>{made_up_text(i, 60)}</p>{'</div>' * 90}</body>"
+
+    kinds = [(in_form, lambda i: [f"Title {i}", made_up_text(i, 60)]), (deep, lambda i: [made_up_text(i, 60)]),
+             (with_headings, lambda i: [f"Title {i}", f"Related work {i}", made_up_text(i, 60), "Summary", f"End {i}"])]
+    rows = [(10 * k + i, f"http://host{k}.org/{i}", page(i)) for k, (page, _) in enumerate(kinds) for i in range(10)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for k, (_, want) in enumerate(kinds):
+        assert [got[10 * k + i].split("\n") for i in range(10)] == [want(i) for i in range(10)]
+
+
+def test_every_archive_has_its_own_task(spark):
+    pages = spark.range(400).selectExpr("id AS page_id", "'u' AS url", "repeat(id, 50) AS html").repartition(12)
+    archives = warc.write_archives(pages)
+    index = warc.normalise_archives(spark, archives)
+    n = index.select("archive").distinct().count()
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(archives).select("path")
+    assert n == files.count() > 1 and index.count() == 400
+    assert files.repartition(n, "path").rdd.getNumPartitions() == n
+
+
 def test_archives_come_back_whole(spark):
     big = "é\r\n\r\nWARC/1.1 " * 100
     rows = [(3, "http://a/ b\r\nX: y", big), (1, None, big), (2, "u", "small"), (4, "u", "small"), (5, "u", None), (None, "u", big), (1, None, big),
