@@ -75,10 +75,10 @@ def _repeated_tokens(docs: DataFrame, shingle_words: int) -> tuple[np.ndarray, n
 
     found = (docs.select("text").mapInArrow(count, "token long, n long").groupBy("token")
              .agg(F.sum("n").alias("n")).where("n > 8").orderBy(F.desc("n"), "token")
-             .limit(FREQUENT_TOKENS).toPandas())
-    tokens = found["token"].to_numpy(np.int64).view(np.uint64)
+             .limit(FREQUENT_TOKENS).toArrow())
+    tokens = found["token"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(tokens)
-    return tokens[order], found["n"].to_numpy(np.uint64)[order]
+    return tokens[order], found["n"].to_numpy().astype(np.uint64)[order]
 
 
 def _prefixes(docs: DataFrame, shingle_words: int, percent: int, orders: int) -> DataFrame:
@@ -132,7 +132,7 @@ def _shared(sketches: DataFrame, order: int) -> DataFrame:
                    .where("low < high").select("token"), "token-groups")
     if groups.limit(TOKEN_GROUPS + 1).count() > TOKEN_GROUPS:
         return saved(single.join(groups, "token").distinct(), "shared-tokens")
-    several = sketches.sparkSession.sparkContext.broadcast(np.sort(groups.toPandas()["token"].to_numpy(np.int64)))
+    several = sketches.sparkSession.sparkContext.broadcast(np.sort(groups.toArrow()["token"].to_numpy()))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = several.value
