@@ -214,17 +214,24 @@ def _across_parts(apart: DataFrame, classes: DataFrame, percent: int, nearest: b
         for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(token)]):
             left, right = (start + np.flatnonzero(own[start:end] == side[start:end]) for side in (i, j))
             step = max(1, (1 << 16) // max(1, len(right)))
+            closest, partner = np.full(len(right), np.inf), key[right]
             for x in (left[at:at + step, None] for at in range(0, len(left), step)):
                 # At the threshold, sets differ in this share of their sizes' sum.
                 differ = np.bitwise_count(bits[x] ^ bits[right]).sum(axis=2, dtype=np.int64)
                 near = (part[x] != part[right]) & ((100 + percent) * differ <= (100 - percent) * (n[x] + n[right]))
                 if nearest and near.any():
                     apart_by = np.where(near, differ / (n[x] + n[right]), np.inf)
-                    first = np.arange(len(right)) == apart_by.argmin(axis=1)[:, None]
-                    near &= first | (np.arange(len(x))[:, None] == apart_by.argmin(axis=0))
+                    near &= np.arange(len(right)) == apart_by.argmin(axis=1)[:, None]
+                    nearest_left = apart_by.argmin(axis=0)
+                    distance = apart_by[nearest_left, np.arange(len(right))]
+                    partner = np.where(distance < closest, key[x[nearest_left, 0]], partner)
+                    closest = np.minimum(closest, distance)
                 at_left, at_right = np.nonzero(near)
                 found_a.append(key[x[at_left, 0]])
                 found_b.append(key[right[at_right]])
+            if i[start] != j[start]:  # else all members were on the left once
+                found_a.append(partner[np.isfinite(closest)])
+                found_b.append(key[right[np.isfinite(closest)]])
         return pa.table({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
 
     return members.groupBy("unit", "i", "j").applyInArrow(compare, "a long, b long")
