@@ -479,6 +479,38 @@ def premium_prep(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/training")
 
 
+def drop_collinear(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    """Training and scoring features of policies without the first member of every collinear pair.
+
+    Gaps are filled and pairs are found on priced policies only. Both tables are written, with the same columns in
+    the same order; the result holds one row for each policy and remaining feature. Where two feature names differ
+    only in case, the later one's column has its place among all features added.
+    """
+    df = _policies(spark, root)
+    priced = _priced(df)
+    mode = clean.fit_mode_imputer(priced, CATEGORICAL)
+    seen = encode.category_values(mode.transform(priced), CATEGORICAL)
+    filled = mode.transform(clean.fit_mean_imputer(priced, NUMERIC).transform(df))
+    features = [(c, F.col(c).cast("double")) for c in NUMERIC]
+    features += [(f"{c}_{v}", F.col(c).eqNullSafe(F.lit(v)).cast("double")) for c in CATEGORICAL for v in seen[c]]
+    dropped = select.first_of_pairs(_priced(filled), [x for _, x in features], threshold)
+    kept = [f for i, f in enumerate(features) if i not in dropped]
+
+    taken, columns = {"id", TARGET}, []
+    for i, (name, x) in enumerate(kept):
+        column = f"{name}_{i}" if name.lower() in taken else name
+        taken.add(column.lower())
+        columns.append(x.alias(column))
+    base = fresh_path(spark, "policies", "without_collinear")
+    _priced(filled).select("id", *columns, TARGET).write.parquet(f"{base}/training")
+    filled.where(F.col(TARGET).isNull()).select("id", *columns).write.parquet(f"{base}/scoring")
+
+    cells = F.posexplode(F.array(*[F.struct(F.lit(name).alias("feature"), x.alias("value")) for name, x in kept]))
+    part = F.when(F.col(TARGET).isNull(), "scoring").otherwise("training")
+    return filled.select(part.alias("part"), "id", cells.alias("position", "cell")).select(
+        "part", "id", "position", "cell.feature", "cell.value")
+
+
 # ------------------------------------------------------- SQL checks (run by the tests in DuckDB)
 
 MEAN_FILLED_SQL = "WITH m AS (SELECT " + ", ".join(
