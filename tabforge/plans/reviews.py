@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import metrics, split, text
+from ..operators.epochs import order_features, positive_chance, train_in_epochs
 from ..operators.models import positive_probability
-from ..session import data_tag, fresh_path, output_path
+from ..session import data_tag, fresh_path, output_path, stored
 from ..sources.stores import cached_dataset, exists
 from ..sources.tables import read_table
 
@@ -215,21 +216,23 @@ def _as_strings(col):
 
 
 def text_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out positive probabilities of a bag-of-subwords classifier; vocabulary, weights and
-    model see training reviews only. Accuracy and ROC AUC per part, and the training loss per
-    iteration, are written as side outputs."""
+    """Held-out positive probabilities of a classifier on subwords and their neighbouring pairs.
+
+    Vocabulary and weights see training reviews only; a tenth of these measure every epoch. Accuracy and ROC AUC per
+    part, and the training and validation loss of each epoch, are written as side outputs."""
     df = _reviews(spark, root).where(F.col("label").isNotNull())
     parts = rounded_split(df.select("review_id", "label"), "review_id", "label", 0.2, SEED)
-    data = _tokens(df).join(parts.select("review_id", "split"), "review_id").cache()
-    train = data.where(F.col("split") == "train")
-    vocab = learned_vocab(spark, train, force=True,
-                          location=output_path(spark, "reviews", "classifier_vocab"))
+    data = stored(_tokens(df).join(parts.select("review_id", "split"), "review_id"), "classifier_tokens")
+    vocab = learned_vocab(spark, data.where(F.col("split") == "train"), force=True,
+                          location=fresh_path(spark, "reviews", "classifier_vocab"))
     enc = text.wordpiece_encoder(spark, vocab)
-    coded = data.select("review_id", "label", "split",
-                        _as_strings(enc(F.col("tokens"))).alias("ids")).cache()
-    model = bag_of_subwords_model(coded.where(F.col("split") == "train"), "ids", "label")
-    scored = model.transform(coded).select("review_id", "label", "split",
-                                           positive_probability().alias("probability")).cache()
+    measured = F.pmod(F.xxhash64(F.lit(SEED), "review_id"), F.lit(10)) == 0
+    coded = stored(data.select("review_id", "label", "split", measured.alias("valid"), enc(F.col("tokens")).alias("ids"))
+                   .withColumn("slots", order_features(F.col("ids"))).drop("ids")
+                   .repartition("review_id").sortWithinPartitions(F.xxhash64("review_id")), "classifier_features")
+    weights, curve = train_in_epochs(coded.where(F.col("split") == "train"))
+    scored = stored(coded.select("review_id", "label", "split",
+                                 positive_chance(spark, weights)("slots").alias("probability")), "classifier_scores")
     report = []
     for part in ("train", "test"):
         s = scored.where(F.col("split") == part).withColumn(
@@ -238,9 +241,7 @@ def text_classifier(spark: SparkSession, root: str) -> DataFrame:
         report.append((part, r["accuracy"], metrics.roc_auc(s, "label", "probability")))
     spark.createDataFrame(report, "part string, accuracy double, roc_auc double") \
         .write.mode("overwrite").parquet(fresh_path(spark, "reviews", "classifier_report"))
-    history = model.stages[-1].summary.objectiveHistory
-    spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(history)],
-                          "iteration int, train_loss double") \
+    spark.createDataFrame(curve, "epoch int, train_loss double, valid_loss double, is_best boolean") \
         .write.mode("overwrite").parquet(fresh_path(spark, "reviews", "classifier_history"))
     return scored.where(F.col("split") == "test").select("review_id", "label", "probability")
 
