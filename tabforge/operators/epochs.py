@@ -20,6 +20,7 @@ SLOTS = 1 << 18
 EPOCHS = 40
 PATIENCE = 2
 STEP = 3.0
+PART_ROWS = 10_000  # averages over parts that saw only a few texts each learn too slowly
 
 
 def order_features(tokens: Column) -> Column:
@@ -75,14 +76,15 @@ def _epoch(rows: DataFrame, weights: np.ndarray, step: float) -> tuple[np.ndarra
 
 
 def train_in_epochs(rows: DataFrame, epochs: int = EPOCHS, patience: int = PATIENCE,
-                    step: float = STEP) -> tuple[np.ndarray, list[tuple]]:
+                    step: float = STEP, part_rows: int = PART_ROWS) -> tuple[np.ndarray, list[tuple]]:
     """Weights of the epoch with the lowest validation loss, and (epoch, train_loss, valid_loss, is_best) for each.
 
     ``rows`` has slots, label (0 or 1) and valid (true: only measured, never learned from); it is read once an epoch,
     so pass a stored table, its rows in an order that has nothing to do with their labels. Training ends after
     ``patience`` epochs without a lower loss. Without validation rows the training loss decides; without any rows all
-    texts get even odds.
+    texts get even odds. Small partitions are read together until they hold about ``part_rows`` rows.
     """
+    rows = rows.coalesce(max(1, rows.count() // part_rows))
     weights, _ = _epoch(rows, np.zeros(SLOTS), step)
     best, lowest, curve = weights, np.inf, []
     for epoch in range(1, epochs + 1):

@@ -68,7 +68,7 @@ def test_epochs_learn_the_order_of_words(spark):
         rows.append((i, words, label, i % 5 == 0))
     df = spark.createDataFrame(rows, "id long, tokens array<string>, label int, valid boolean").repartition(3)
     coded = df.withColumn("slots", order_features(F.col("tokens"))).cache()
-    weights, curve = train_in_epochs(coded.where("id < 700"))
+    weights, curve = train_in_epochs(coded.where("id < 700"), part_rows=300)
     assert [row[0] for row in curve] == list(range(1, len(curve) + 1)) and sum(row[3] for row in curve) == 1
     best = next(row for row in curve if row[3])
     assert best[2] == min(row[2] for row in curve) < np.log(2)
