@@ -26,3 +26,9 @@ def test_unlabelled_applications_are_scored_once(spark, applications):
     out = loans.credit_scoring(spark, applications)
     assert all("scored_applications" in f for f in out.inputFiles())
     assert sorted(r.id for r in out.where("loan_status between 0 and 1").collect()) == list(range(0, 300, 6))
+
+
+def test_batch_scores_are_read_from_the_written_rows(spark, applications):
+    out = loans.batch_score(spark, applications)
+    assert all("loans/scored" in f for f in out.inputFiles())
+    assert out.where("label = cast(probability >= 0.5 as int)").count() == 300
