@@ -94,3 +94,30 @@ def test_support_vector_regression_is_at_its_minimum(spark):
 
     for step in np.vstack([np.eye(4), -np.eye(4)]) * 1e-4:
         assert loss(b, w) <= loss(b + step[0], w + step[1:])
+
+
+def test_a_tree_takes_the_best_cut_of_every_node_and_sums_each_leaf():
+    pick = np.random.default_rng(3)
+    codes = np.column_stack([pick.integers(0, top, 3000) for top in (31, 2, 32, 1, 2, 12)])
+    slope, curve = pick.normal(size=3000) + (codes[:, 0] > 9) * (codes[:, 4] - 0.5), pick.random(3000)
+    rows, columns, depth = np.flatnonzero(pick.random(3000) < 0.7), np.array([0, 1, 2, 3, 4]), 5
+    leaf, value, splits = boosting._grow(boosting.Bins(codes), slope, curve, rows, columns, depth)
+
+    def worth(at):
+        return slope[at].sum() ** 2 / (curve[at].sum() + boosting.L2)
+
+    nodes = {0: np.arange(3000)}
+    for node in range((1 << depth) - 1):
+        here = nodes[node]
+        seen, column, cut = np.intersect1d(here, rows), splits["column"][node], splits["cut"][node]
+        gains = [worth(low) + worth(high) - worth(seen) for c in columns for top in range(boosting.BINS - 1)
+                 for low, high in [(seen[codes[seen, c] <= top], seen[codes[seen, c] > top])]
+                 if min(curve[low].sum(), curve[high].sum()) >= boosting.MIN_WEIGHT]
+        assert splits["gain"][node] == pytest.approx(max([0, *gains]), abs=1e-6)
+        right = codes[here, column] > cut
+        nodes[2 * node + 1], nodes[2 * node + 2] = here[~right], here[right]
+    for i in range(1 << depth):
+        here = nodes[(1 << depth) - 1 + i]
+        seen = np.intersect1d(here, rows)
+        assert (leaf[here] == i).all()
+        assert value[i] == pytest.approx(-slope[seen].sum() / (curve[seen].sum() + boosting.L2), abs=1e-6)
