@@ -101,7 +101,7 @@ def test_a_tree_takes_the_best_cut_of_every_node_and_sums_each_leaf():
     codes = np.column_stack([pick.integers(0, top, 3000) for top in (31, 2, 32, 1, 2, 12)])
     slope, curve = pick.normal(size=3000) + (codes[:, 0] > 9) * (codes[:, 4] - 0.5), pick.random(3000)
     rows, columns, depth = np.flatnonzero(pick.random(3000) < 0.7), np.array([0, 1, 2, 3, 4]), 5
-    leaf, value, splits = boosting._grow(boosting.Bins(codes), slope, curve, rows, columns, depth)
+    leaf, value, splits = boosting._grow(boosting.by_column(codes), slope, curve, rows, columns, depth)
 
     def worth(at):
         return slope[at].sum() ** 2 / (curve[at].sum() + boosting.L2)
